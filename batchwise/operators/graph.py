@@ -1,11 +1,13 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation with pointer jumping: every node starts with its own id
-as label, takes the smallest label among itself and its neighbours, then the
-label of its label. Each round is a few joins and aggregations; the labels are
-checkpointed to the session's checkpoint folder after each round so lineage
-stays short and a lost executor recomputes one round at most. Rounds stop when
-no label changes.
+Graph contraction. Each round every node of the current edge set takes the
+smallest id among itself and its neighbours, then its label's label (one
+pointer jump). Edges are rewritten between labels and self loops dropped, so
+every node that received a smaller label leaves the edge set: each round
+shrinks the graph, and distant parts of a component meet through their labels
+instead of hop by hop. A node-to-component mapping follows the labels. Edges
+and mapping are checkpointed to the session's checkpoint folder each round, so
+lineage stays short and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -16,46 +18,42 @@ from pyspark.sql import functions as F
 from batchwise.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``node, component``: component is the smallest node id reachable.
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+    """``node, component``: component is the smallest node id connected to node.
 
-    Only nodes that appear in ``edges`` are returned.
+    Only nodes that appear in ``edges`` (other than in self loops) are returned.
     """
-    e = (
+    e = cut_lineage(
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .distinct()
     )
-    e = cut_lineage(e)
-    labels = cut_lineage(e.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
+    mapping = cut_lineage(e.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
     for _ in range(max_rounds):
-        neighbour_min = (
-            e.join(labels.select(F.col("node").alias("b"), F.col("component").alias("nb")), "b")
-            .groupBy("a")
-            .agg(F.min("nb").alias("nb"))
+        if e.limit(1).count() == 0:
+            return mapping
+        step = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
+        jumped = cut_lineage(
+            step.join(step.select(F.col("a").alias("label"), F.col("label").alias("l2")), "label", "left").select(
+                F.col("a").alias("x"), F.least("label", F.coalesce("l2", "label")).alias("label")
+            )
         )
-        stepped = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left").select(
-            "node", F.least("component", F.coalesce("nb", "component")).alias("component")
+        la = jumped.select(F.col("x").alias("a"), F.col("label").alias("la"))
+        lb = jumped.select(F.col("x").alias("b"), F.col("label").alias("lb"))
+        e = cut_lineage(
+            e.join(la, "a")
+            .join(lb, "b")
+            .where(F.col("la") != F.col("lb"))
+            .select(F.col("la").alias("a"), F.col("lb").alias("b"))
+            .distinct()
         )
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("component"), F.col("component").alias("c2")),
-            "component",
-            "left",
-        ).select("node", F.least("component", F.coalesce("c2", "component")).alias("component"))
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "old"), "node")
-            .where(F.col("component") != F.col("old"))
-            .limit(1)
-            .count()
+        mapping = cut_lineage(
+            mapping.join(jumped.select(F.col("x").alias("component"), "label"), "component", "left").select(
+                "node", F.coalesce("label", "component").alias("component")
+            )
         )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -202,6 +202,46 @@ def run_cohort_day(spark: SparkSession, trips_path: str, state_root: str, day, h
     write_marker(spark, _finished_marker(root, d), d.isoformat())
 
 
+def backfill_cohort_state(
+    spark: SparkSession, trips_path: str, state_root: str, until, horizons: Sequence[int] = DEFAULT_HORIZONS
+) -> None:
+    """Build the stored state of every day before ``until`` in one bulk job.
+
+    Writes what running the daily schedule over those days would have
+    written (registry, summaries, horizon flags whose day is before
+    ``until``) and marks the days finished, so the schedule can take over
+    from ``until``. This replaces hundreds of small daily jobs when a state
+    folder is started on a long history.
+    """
+    from batchwise.operators.cohort import returns_by_day
+
+    end = _day(until)
+    root = state_root.rstrip("/")
+    days = [d for d in trip_days(spark, trips_path) if d < end]
+    if not days:
+        return
+    all_trips = spark.read.schema(TRIPS).parquet(trips_path).where(F.col("start_date") < F.lit(end))
+    write_snapshot(merge_registry(read_snapshot(spark, f"{root}/registry", REGISTRY), all_trips), f"{root}/registry")
+    upto = distinct_trips(all_trips)
+    overwrite_days(daily_summary(upto), f"{root}/summary", days)
+    summary = read_summary(spark, f"{root}/summary").where(F.col("start_date") < F.lit(end))
+    returns = returns_by_day(upto, horizons)
+    for h in horizons:
+        hits = returns.where(F.col("horizon") == h).select(
+            "user_id", F.date_sub("start_date", h).alias("start_date"), F.lit(1).alias("_hit")
+        )
+        flagged = (
+            summary.where(F.date_add("start_date", h) < F.lit(end))
+            .join(hits, ["user_id", "start_date"], "left")
+            .select(*DAILY_SUMMARY.fieldNames(), F.coalesce("_hit", F.lit(0)).cast("int").alias("retention"))
+        )
+        flag_days = [d for d in days if d + dt.timedelta(days=h) < end]
+        if flag_days:
+            overwrite_days(flagged, f"{root}/retention/horizon={h}", flag_days)
+    for d in days:
+        write_marker(spark, _finished_marker(root, d), d.isoformat())
+
+
 def cohort_daily_catchup(
     spark: SparkSession,
     trips_path: str,

@@ -130,10 +130,19 @@ def retention_for_day(spark: SparkSession, root: str, day=None, horizon: int = 1
     return cohort_jobs.read_retention(spark, f"{state}/retention").where(F.col("horizon") == horizon)
 
 
-def cohort_daily_catchup(spark: SparkSession, root: str, as_of=None, state: str | None = None) -> DataFrame:
-    """Run the daily schedule through ``as_of`` (default: the latest day) and
-    return the stored retention table."""
+def cohort_daily_catchup(
+    spark: SparkSession, root: str, as_of=None, state: str | None = None, daily_days: int = 8
+) -> DataFrame:
+    """Resume the daily schedule and return the stored retention table.
+
+    A new state folder is first brought up to ``daily_days`` days before
+    ``as_of`` (default: the latest day) by the bulk backfill, as an earlier
+    run would have left it; the daily schedule then processes the remaining
+    days one by one, in order.
+    """
     trips_path = table_path(root, "trips")
-    end = as_of if as_of is not None else latest_trip_day(spark, root)
-    state = state or new_work_dir(spark, "cohort-state")
+    end = dt.date.fromisoformat(str(as_of if as_of is not None else latest_trip_day(spark, root)))
+    if state is None:
+        state = new_work_dir(spark, "cohort-state")
+        cohort_jobs.backfill_cohort_state(spark, trips_path, state, end - dt.timedelta(days=daily_days - 1))
     return cohort_jobs.cohort_daily_catchup(spark, trips_path, state, end)

@@ -23,11 +23,13 @@ def _canon(x):
         pass
     if isinstance(x, bool):
         return int(x)
-    if hasattr(x, "item") and not isinstance(x, (str, bytes)):
-        try:
+    try:
+        import numpy as np
+
+        if isinstance(x, np.generic):
             x = x.item()
-        except (ValueError, AttributeError):
-            pass
+    except ImportError:
+        pass
     if isinstance(x, (int, float, decimal.Decimal)):
         f = float(x)
         if math.isnan(f):
