@@ -48,21 +48,30 @@ def _age(mode: str, trip_ts: Column | str, first_seen: Column | str) -> Column:
     raise ValueError(f"age mode must be one of {AGE_MODES}, got {mode!r}")
 
 
-def latest_day(trips: DataFrame) -> Column:
-    """The latest ``start_date`` as a scalar subquery, evaluated once per query."""
-    return trips.agg(F.max("start_date")).scalar()
+def latest_day(trips: DataFrame) -> dt.date | None:
+    """The latest ``start_date``: one value brought to the driver.
+
+    Resolving it once, as a literal, lets every later filter on the day prune
+    partitions at planning time instead of scanning the table again per use.
+    """
+    return trips.agg(F.max("start_date")).first()[0]
 
 
 def as_of_column(trips: DataFrame, as_of: dt.date | str | None) -> Column:
-    """``as_of`` as a date column; the latest delivered day when not given."""
+    """``as_of`` as a date literal; the latest delivered day when not given."""
     if as_of is None:
-        return latest_day(trips)
+        as_of = latest_day(trips)
     return F.lit(as_of).cast("date")
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
-    """One row per ``trip_id``; repeated deliveries are identical rows."""
-    return trips.dropDuplicates(["trip_id"])
+    """One row per trip: repeated deliveries of a trip are identical rows.
+
+    A full-row ``distinct`` is a hash aggregation on the row, and because the
+    optimizer cannot prune its columns, every branch of a plan that reads the
+    deduplicated trips shares one shuffle.
+    """
+    return trips.distinct()
 
 
 def with_trip_ts(trips: DataFrame, column: str = "trip_ts") -> DataFrame:
