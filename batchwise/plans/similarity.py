@@ -118,3 +118,12 @@ def approx_item_similarity(
     m = sim.pair_moments(frequent)
     scored = m.select("item1", "item2", sim.cosine_score(F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy")).alias("score"))
     return scored.where(F.col("score") >= F.lit(threshold))
+
+
+def rating_matrix_factorization(spark: SparkSession, root: str, n: int = 10, rank: int = 10) -> DataFrame:
+    """Learn ALS factors from the clean ratings and predict each user's best
+    unrated items: ``user_id, rank, item_id, predicted_rating``."""
+    from batchwise.operators.factorization import fit_factors, recommend_unrated
+
+    r = ratings(spark, root)
+    return recommend_unrated(fit_factors(r, rank=rank), r, n)

@@ -36,7 +36,7 @@ def _canon(x):
             return None
         if f == 0:
             return 0.0
-        return float(f"{f:.9g}")
+        return f
     if isinstance(x, dt.datetime):
         if x.time() == dt.time(0) and x.tzinfo is None:
             return x.date().isoformat()
@@ -52,11 +52,26 @@ def _canon(x):
     return x
 
 
+def _coarse(x):
+    if isinstance(x, float):
+        return f"{x:.6g}"
+    if isinstance(x, tuple):
+        return tuple(_coarse(v) for v in x)
+    return x
+
+
 def canonical_rows(pdf, columns):
-    return sorted(
-        (tuple(_canon(v) for v in row) for row in pdf[columns].itertuples(index=False)),
-        key=repr,
-    )
+    """Rows as tuples of plain values, sorted on a coarse form of the floats."""
+    rows = [tuple(_canon(v) for v in row) for row in pdf[columns].itertuples(index=False)]
+    return sorted(rows, key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b, rel_tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def duckdb_tables(sf_dir: str):
@@ -76,8 +91,8 @@ def assert_same_rows(spark_df, sql: str, sf_dir: str, rel_tol: float = 1e-9):
     a = canonical_rows(pdf, columns)
     b = canonical_rows(ddf, columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
-    if a != b:
-        sa, sb = set(a), set(b)
+    if not all(_close(x, y, rel_tol) for x, y in zip(a, b)):
+        sa, sb = set(map(_coarse, a)), set(map(_coarse, b))
         raise AssertionError(
             f"rows differ; only in spark: {sorted(sa - sb, key=repr)[:3]}; "
             f"only in duckdb: {sorted(sb - sa, key=repr)[:3]}"
