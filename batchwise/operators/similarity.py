@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.operators.ratings import item_titles_clean, user_degrees
+from batchwise.session import fanout_partitions
 
 DEFAULT_CHUNK = 1024
 # Scores are sums of floating-point products whose order varies between runs,
@@ -54,6 +55,9 @@ def co_rated_pairs(ratings: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         F.col("item_id").alias("item2"),
         F.col("rating").alias("rating2"),
     )
+    n = fanout_partitions(ratings.sparkSession)
+    left = left.repartition(n, "user_id", "_salt")
+    right = right.repartition(n, "user_id", "_salt")
     return left.join(right, ["user_id", "_salt"]).where(F.col("item1") < F.col("item2")).select(
         "user_id", "item1", "item2", "rating1", "rating2"
     )

@@ -38,3 +38,16 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fanout_partitions(spark: SparkSession) -> int:
+    """Partitions for the inputs of a join whose output is far larger than its
+    inputs (pair generation, sparse matrix products).
+
+    Adaptive execution sizes partitions by input bytes, so it would merge the
+    small inputs of such a join into a few tasks that then produce all of the
+    output. A fixed count at least the cluster's parallelism keeps every core
+    busy.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, 2 * spark.sparkContext.defaultParallelism)
