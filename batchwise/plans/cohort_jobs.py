@@ -94,7 +94,11 @@ def daily_trip_summary(spark: SparkSession, trips_path: str, summary_root: str,
     """
     ds = [_day(d) for d in (days if isinstance(days, (list, tuple)) else [days])]
     trips = _trips_of_days(spark, trips_path, ds, with_trip_id=True)
-    overwrite_days(daily_summary(distinct_trips(trips)), summary_root, ds)
+    summary = daily_summary(distinct_trips(trips))
+    if len(ds) == 1:
+        overwrite_day(summary, summary_root, ds[0])
+    else:
+        overwrite_days(summary, summary_root, ds)
 
 
 def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
@@ -142,6 +146,54 @@ def retention_for_day(
     overwrite_day(flagged.drop("horizon"), f"{retention_root.rstrip('/')}/horizon={horizon}", cohort_day)
 
 
+def retention_flags_for_day(
+    spark: SparkSession,
+    trips_path: str,
+    registry_root: str,
+    summary_root: str,
+    retention_root: str,
+    day,
+    horizons: Sequence[int] = DEFAULT_HORIZONS,
+) -> None:
+    """:func:`retention_for_day` for several horizons in one job.
+
+    The day's trips are aged against the registry once; the flags of the
+    days D - N are written together, each replacing only its own
+    ``horizon=N/start_date=D-N`` partition.
+    """
+    d = _day(day)
+    hs = sorted({int(h) for h in horizons})
+    registry = read_registry(spark, registry_root).where(F.col("first_seen").isNotNull())
+    ages = (
+        read_trip_day(spark, trips_path, d)
+        .where(F.col("user_id").isNotNull())
+        .select("user_id", parse_local_timestamp("start_timestamp").alias("trip_ts"))
+        .where(F.col("trip_ts").isNotNull())
+        .join(registry, "user_id")
+        .select("user_id", age_in_days("trip_ts", "first_seen").cast("int").alias("horizon"))
+        .where(F.col("horizon").isin(hs))
+        .distinct()
+        .select("user_id", "horizon", F.date_sub(F.lit(d), F.col("horizon")).alias("start_date"), F.lit(1).alias("_hit"))
+    )
+    cohort_days = [d - dt.timedelta(days=h) for h in hs]
+    summary = read_summary(spark, summary_root).where(F.col("start_date").isin(cohort_days))
+    per_horizon = summary.withColumn(
+        "horizon", F.datediff(F.lit(d), F.col("start_date")).cast("int")
+    )
+    flagged = per_horizon.join(ages, ["user_id", "start_date", "horizon"], "left").select(
+        *DAILY_SUMMARY.fieldNames(),
+        "horizon",
+        F.coalesce("_hit", F.lit(0)).cast("int").alias("retention"),
+    )
+    (
+        flagged.repartition("horizon", "start_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("horizon", "start_date")
+        .parquet(retention_root)
+    )
+
+
 def read_retention(spark: SparkSession, retention_root: str) -> DataFrame:
     """All stored horizon results: summary columns, ``horizon`` and ``retention``."""
     return read_partitioned(spark, retention_root, RETENTION_DAY)
@@ -195,10 +247,9 @@ def run_cohort_day(spark: SparkSession, trips_path: str, state_root: str, day, h
     root = state_root.rstrip("/")
     update_user_registry(spark, trips_path, f"{root}/registry", d)
     daily_trip_summary(spark, trips_path, f"{root}/summary", d)
-    for h in horizons:
-        retention_for_day(
-            spark, trips_path, f"{root}/registry", f"{root}/summary", f"{root}/retention", d, h
-        )
+    retention_flags_for_day(
+        spark, trips_path, f"{root}/registry", f"{root}/summary", f"{root}/retention", d, horizons
+    )
     write_marker(spark, _finished_marker(root, d), d.isoformat())
 
 
