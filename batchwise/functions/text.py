@@ -6,6 +6,8 @@ array functions), so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,8 +38,6 @@ def split_records(text: Column | str, separator: str = ".") -> Column:
     The pieces keep their own white space, case and punctuation. Returns an
     array whose positions are the record numbers (0-based, blanks skipped).
     """
-    import re
-
     pieces = F.split(_col(text), re.escape(separator))
     return F.filter(pieces, lambda p: F.regexp_replace(p, r"\s", "") != F.lit(""))
 

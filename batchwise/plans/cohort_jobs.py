@@ -1,4 +1,4 @@
-"""The daily cohort jobs with stored state, and their catch-up driver.
+"""The daily cohort jobs with stored state, and the catch-up that runs them in order.
 
 Layout of a cohort state folder::
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwise.operators import loans as loan_ops
-from batchwise.operators.loans import LOAN_RECORD
 from batchwise.session import new_work_dir
 from batchwise.sources.files import write_json_new
 from batchwise.sources.tables import read_table
@@ -58,5 +57,3 @@ def loan_bad_values(spark: SparkSession, root: str, profile_out: str | None = No
     write_json_new(loan_ops.loan_bad_values(*_inputs(spark, root)), out, files=1)
     return spark.read.schema(BAD_VALUES_SCHEMA).json(out)
 
-
-__all__ = ["LOAN_RECORD"]

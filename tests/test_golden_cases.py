@@ -1,4 +1,7 @@
-"""Small hand-checked cases for each workload, with awkward rows included."""
+"""Small hand-checked cases for each workload, with awkward rows included.
+
+All rows here (trips, loans, ratings, titles, texts) are made up for the tests.
+"""
 
 import datetime as dt
 
@@ -201,3 +204,16 @@ def test_lookup_prefix_is_literal(spark):
     assert got == [(1, "th%")]
     got = [(x.rank, x.starting_phrase) for x in ac.autocomplete_lookup(model, "th").collect()]
     assert got == [(1, "the"), (2, "th%"), (3, "thx")]
+
+
+def test_cf_product_paths_agree(spark, data_dir):
+    import os
+
+    from batchwise.plans import similarity as sim_plans
+
+    r = sim_plans.ratings(spark, os.path.join(data_dir, "sf0.001"))
+    w = item_cf.cooccurrence_weights(r)
+    small = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r).collect()}
+    large = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r, broadcast_max_rows=0).collect()}
+    assert small.keys() == large.keys() and len(small) > 0
+    assert all(abs(small[k] - large[k]) <= 1e-9 * max(1.0, abs(large[k])) for k in small)
