@@ -82,12 +82,45 @@ def duckdb_tables(sf_dir: str):
     return con
 
 
+def _numeric_frame(df, columns):
+    """All columns as float64 (dates as day numbers), or None if any column
+    holds text or nested values."""
+    import numpy as np
+    import pandas as pd
+
+    out = {}
+    for c in columns:
+        col = df[c]
+        if pd.api.types.is_numeric_dtype(col) or pd.api.types.is_bool_dtype(col):
+            out[c] = pd.to_numeric(col, errors="coerce").astype("float64")
+        elif pd.api.types.is_datetime64_any_dtype(col):
+            out[c] = col.astype("int64").astype("float64")
+        else:
+            return None
+    return pd.DataFrame(out).replace({np.nan: np.nan})
+
+
+def _fast_equal(pdf, ddf, columns, rel_tol):
+    """Vectorised comparison of large numeric results: sort both, compare
+    column by column. Returns None when it does not apply."""
+    import numpy as np
+
+    a, b = _numeric_frame(pdf, columns), _numeric_frame(ddf, columns)
+    if a is None or b is None:
+        return None
+    a = a.sort_values(columns, na_position="first", kind="mergesort").to_numpy()
+    b = b.sort_values(columns, na_position="first", kind="mergesort").to_numpy()
+    return bool(np.allclose(a, b, rtol=rel_tol, atol=1e-12, equal_nan=True))
+
+
 def assert_same_rows(spark_df, sql: str, sf_dir: str, rel_tol: float = 1e-9):
     """The Spark DataFrame and the DuckDB statement return the same rows."""
     pdf = spark_df.toPandas()
     ddf = duckdb_tables(sf_dir).sql(sql).df()
     columns = list(pdf.columns)
     assert sorted(columns) == sorted(ddf.columns), (columns, list(ddf.columns))
+    if len(pdf) == len(ddf) and len(pdf) > 100_000 and _fast_equal(pdf, ddf, columns, rel_tol):
+        return len(pdf)
     a = canonical_rows(pdf, columns)
     b = canonical_rows(ddf, columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} duckdb {len(b)}"
