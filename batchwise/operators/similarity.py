@@ -211,3 +211,44 @@ def strong_links(similarities: DataFrame, min_score: float = 0.97, min_strength:
     return similarities.where(
         (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
     ).select("item1", "item2")
+
+
+MOMENTS = ["sum_xx", "sum_yy", "sum_xy", "n"]
+
+
+def moment_changes(before: DataFrame, after: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Per pair, the moments of ``after`` minus those of ``before`` (clean
+    ratings of the same users); pairs whose moments do not change are dropped."""
+    old = pair_moments(co_rated_pairs(before, chunk))
+    new = pair_moments(co_rated_pairs(after, chunk))
+    return (
+        new.unionByName(old.select("item1", "item2", *[(-F.col(c)).alias(c) for c in MOMENTS]))
+        .groupBy("item1", "item2")
+        .agg(*[F.sum(c).alias(c) for c in MOMENTS])
+        .where(F.greatest(*[F.abs(F.col(c)) for c in MOMENTS]) != 0)
+    )
+
+
+def with_scores(moments: DataFrame) -> DataFrame:
+    """Add cosine ``score`` and ``strength`` to a table of pair moments."""
+    return moments.withColumn(
+        "score", cosine_score(F.col("sum_xx"), F.col("sum_yy"), F.col("sum_xy"))
+    ).withColumn("strength", F.col("n"))
+
+
+def merge_moment_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored pairs with the changes applied: changed and new pairs get new
+    moments and scores, the others keep their stored rows unchanged."""
+    s = stored.alias("s")
+    c = changes.alias("c")
+    joined = s.join(c, ["item1", "item2"], "full_outer")
+    summed = {m: F.coalesce(F.col(f"s.{m}"), F.lit(0)) + F.coalesce(F.col(f"c.{m}"), F.lit(0)) for m in MOMENTS}
+    touched = F.col("c.n").isNotNull()
+    new_score = cosine_score(summed["sum_xx"], summed["sum_yy"], summed["sum_xy"])
+    return joined.select(
+        "item1",
+        "item2",
+        *[F.when(touched, summed[m]).otherwise(F.col(f"s.{m}")).alias(m) for m in MOMENTS],
+        F.when(touched, new_score).otherwise(F.col("s.score")).alias("score"),
+        F.when(touched, summed["n"]).otherwise(F.col("s.strength")).alias("strength"),
+    ).where(F.col("n") > 0)

@@ -127,3 +127,53 @@ def rating_matrix_factorization(spark: SparkSession, root: str, n: int = 10, ran
 
     r = ratings(spark, root)
     return recommend_unrated(fit_factors(r, rank=rank), r, n)
+
+
+def build_similarity_state(spark: SparkSession, raw_ratings: DataFrame, state: str, cutoff) -> str:
+    """Store the similarity table (with pair moments) of the ratings rated
+    before ``cutoff`` as the base version; returns its path."""
+    from batchwise.operators.ratings import clean_ratings as clean
+
+    before = clean(raw_ratings.where(F.col("rated_at") < F.lit(cutoff)))
+    table = sim.with_scores(sim.pair_moments(sim.co_rated_pairs(before)))
+    return write_snapshot(table, f"{state.rstrip('/')}/table")
+
+
+def refresh_similarity_state(spark: SparkSession, raw_ratings: DataFrame, state: str, cutoff) -> DataFrame:
+    """Merge the ratings rated at or after ``cutoff`` into the stored table.
+
+    Only pairs rated by users with new ratings change: their moments before
+    and after the new ratings are compared, and the differences are added to
+    the base version built for ``cutoff``. The merged table is stored as a new
+    version, so running the refresh again from the same base changes nothing.
+    """
+    from batchwise.operators.ratings import clean_ratings as clean
+    from batchwise.sources.files import committed_versions
+
+    root = f"{state.rstrip('/')}/table"
+    first = committed_versions(spark, root)[0]
+    schema = "item1 bigint, item2 bigint, sum_xx double, sum_yy double, sum_xy double, n bigint, score double, strength bigint"
+    base = spark.read.schema(schema).parquet(f"{root}/v={first:010d}")
+    old = raw_ratings.where(F.col("rated_at") < F.lit(cutoff))
+    new = raw_ratings.where(F.col("rated_at") >= F.lit(cutoff))
+    users = new.where(F.col("rating").isNotNull()).select("user_id").distinct()
+    before = clean(old.join(users, "user_id", "left_semi"))
+    after = clean(old.unionByName(new).join(users, "user_id", "left_semi"))
+    merged = sim.merge_moment_changes(base, sim.moment_changes(before, after))
+    write_snapshot(merged, root)
+    return read_snapshot(spark, root, merged.schema)
+
+
+def similarity_refresh_merge(spark: SparkSession, root: str, cutoff=None, state: str | None = None) -> DataFrame:
+    """Build the table from ratings before ``cutoff`` (default: 80% of the way
+    from the first to the last rating time), merge the newer ratings, and
+    return ``item1, item2, score, strength`` as stored."""
+    raw = read_table(spark, root, "ratings")
+    if cutoff is None:
+        lo, hi = raw.agg(F.min("rated_at"), F.max("rated_at")).first()
+        cutoff = lo + (hi - lo) * 0.8
+    state = state or new_work_dir(spark, "similarity-refresh")
+    build_similarity_state(spark, raw, state, cutoff)
+    refresh_similarity_state(spark, raw, state, cutoff)
+    stored = refresh_similarity_state(spark, raw, state, cutoff)
+    return stored.select("item1", "item2", "score", "strength")

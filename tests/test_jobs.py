@@ -91,3 +91,23 @@ def test_summary_day_without_trips_is_emptied(spark, data_dir, scratch):
     spark.createDataFrame([], TRIPS).write.parquet(empty)
     cohort_jobs.daily_trip_summary(spark, empty, out, [day])
     assert cohort_jobs.read_summary(spark, out).where(F.col("start_date") == day).count() == 0
+
+
+def test_similarity_refresh_keeps_untouched_pairs(spark, data_dir, scratch):
+    from batchwise.plans import similarity as sim_plans
+    from batchwise.sources.tables import read_table
+
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "ratings")
+    lo, hi = raw.agg(F.min("rated_at"), F.max("rated_at")).first()
+    cutoff = lo + (hi - lo) * 0.8
+    state = os.path.join(scratch, "sim")
+    base_path = sim_plans.build_similarity_state(spark, raw, state, cutoff)
+    base = {(r.item1, r.item2): (r.score, r.strength) for r in spark.read.parquet(base_path).collect()}
+    once = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.refresh_similarity_state(spark, raw, state, cutoff).collect()}
+    twice = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.refresh_similarity_state(spark, raw, state, cutoff).collect()}
+    assert once == twice
+    full = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.similarities(spark, os.path.join(data_dir, "sf0.001")).collect()}
+    assert once.keys() == full.keys()
+    assert all(abs(once[k][0] - full[k][0]) < 1e-9 and once[k][1] == full[k][1] for k in full)
+    new_users = {r.user_id for r in raw.where(F.col("rated_at") >= F.lit(cutoff)).collect()}
+    assert new_users and any(base[k] == once[k] for k in base)
