@@ -82,3 +82,11 @@ def test_approx_item_similarity(spark, data_dir):
         assert abs(s - exact[k][0]) <= 0.05 and exact[k][0] >= 0.9 - 0.05
     strong = [k for k, (s, n) in exact.items() if s >= 0.95 and n >= 5]
     assert sum(k in got for k in strong) >= 0.9 * len(strong)
+
+
+def test_daily_rider_sketches_merge_over_history(spark, data_dir):
+    t = read_table(spark, os.path.join(data_dir, "sf0.01"), "trips")
+    sketches = trips.daily_rider_sketches(t)
+    merged = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("rider_sketch")).alias("riders")).first().riders
+    exact = t.where("user_id is not null").select("user_id").distinct().count()
+    assert abs(merged - exact) <= 0.05 * exact
