@@ -111,3 +111,17 @@ def test_similarity_refresh_keeps_untouched_pairs(spark, data_dir, scratch):
     assert all(abs(once[k][0] - full[k][0]) < 1e-9 and once[k][1] == full[k][1] for k in full)
     new_users = {r.user_id for r in raw.where(F.col("rated_at") >= F.lit(cutoff)).collect()}
     assert new_users and any(base[k] == once[k] for k in base)
+
+
+def test_quarantine_and_clean_trips_partition_the_table(spark, data_dir, scratch):
+    from batchwise.plans import trips as trip_plans
+
+    root = os.path.join(data_dir, "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "quarantine")
+    bad = {r.trip_id for r in trip_plans.trip_quarantine(spark, root, out=out).collect()}
+    clean = [r.trip_id for r in spark.read.parquet(os.path.join(out, "clean")).collect()]
+    every = {r.trip_id for r in spark.read.parquet(os.path.join(root, "trips.parquet")).select("trip_id").collect()}
+    assert len(clean) == len(set(clean))
+    assert not (bad & set(clean)) and (bad | set(clean)) == every
