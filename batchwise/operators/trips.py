@@ -114,16 +114,10 @@ def approx_daily_distinct_riders(trips: DataFrame, lg_config_k: int = 16) -> Dat
     small days stay in the sketch's exact coupon mode. ``trips`` is the exact
     number of distinct trips that day.
     """
-    riders = trips.groupBy("start_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("riders")
-    )
-    trip_counts = (
-        trips.select("start_date", "trip_id")
-        .distinct()
-        .groupBy("start_date")
-        .agg(F.count(F.lit(1)).alias("trips"))
+    return trips.groupBy("start_date").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("riders"),
+        F.count_distinct("trip_id").alias("trips"),
     )
-    return riders.join(trip_counts, "start_date").select("start_date", "riders", "trips")
 
 
 def daily_rider_sketches(trips: DataFrame, lg_config_k: int = 16) -> DataFrame:
