@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import language, pieces, token_store
+from batchwise.llm import decontamination, language, line_dedup, near_duplicates, perplexity, pieces, token_store
 from batchwise.session import new_work_dir
 
 
@@ -48,3 +48,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify_languages(read_table(spark, folder, "documents"), learn_from=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether its words and perplexity pass."""
+    scores = perplexity.score_documents(read_table(spark, folder, "documents"), new_work_dir(spark, "perplexity"))
+    return perplexity.judge_documents(scores).select(
+        F.col("key").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"), new_work_dir(spark, "near-duplicates"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the numbers of its lines that match an earlier line."""
+    docs = read_table(spark, folder, "documents")
+    lines = line_dedup.later_matches(docs, new_work_dir(spark, "line-dedup"))
+    removed = lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    found = docs.select("doc_id").join(removed, "doc_id", "left")
+    return found.select("doc_id", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, whole or with a few words changed."""
+    return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
