@@ -1,13 +1,13 @@
 """Connected components of an undirected graph given as an edge table.
 
-Graph contraction. Each round every node of the current edge set takes the
-smallest id among itself and its neighbours, then its label's label (one
-pointer jump). Edges are rewritten between labels and self loops dropped, so
-every node that received a smaller label leaves the edge set: each round
-shrinks the graph, and distant parts of a component meet through their labels
-instead of hop by hop. A node-to-component mapping follows the labels. Edges
-and mapping are checkpointed to the session's checkpoint folder each round, so
-lineage stays short and a lost executor recomputes one round at most.
+Graph contraction with random priorities. Each round every node of the current
+edge set takes the name of the node with the lowest priority among itself and
+its neighbours, where priorities are hashes that change from round to round.
+Edges are rewritten to the new names and self loops dropped. Whatever the shape
+of the graph, a constant share of the nodes is expected to disappear in each
+round, so their number is logarithmic: a chain of a thousand nodes takes about
+ten. Edges and names are checkpointed to the session's checkpoint folder each
+round, so lineage stays short and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from batchwise.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: component is the smallest node id connected to node.
 
     Only nodes that appear in ``edges`` (other than in self loops) are returned.
@@ -29,31 +29,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .distinct()
     )
-    mapping = cut_lineage(e.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        if e.limit(1).count() == 0:
-            return mapping
-        step = e.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label"))
-        jumped = cut_lineage(
-            step.join(step.select(F.col("a").alias("label"), F.col("label").alias("l2")), "label", "left").select(
-                F.col("a").alias("x"), F.least("label", F.coalesce("l2", "label")).alias("label")
-            )
-        )
-        la = jumped.select(F.col("x").alias("a"), F.col("label").alias("la"))
-        lb = jumped.select(F.col("x").alias("b"), F.col("label").alias("lb"))
+    names = cut_lineage(e.select(F.col("a").alias("node")).distinct().withColumn("name", F.col("node")))
+    turn = 0
+    while not e.isEmpty():
+        ranked = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(turn)).alias("priority"), F.col(c).alias("node"))
+        lowest = e.groupBy("a").agg(F.min(ranked("b")).alias("b"))
+        renamed = cut_lineage(lowest.select(F.col("a").alias("old"), F.least(ranked("a"), F.col("b"))["node"].alias("new")))
+        left = renamed.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
+        right = renamed.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
         e = cut_lineage(
-            e.join(la, "a")
-            .join(lb, "b")
-            .where(F.col("la") != F.col("lb"))
-            .select(F.col("la").alias("a"), F.col("lb").alias("b"))
+            e.join(left, "a")
+            .join(right, "b")
+            .where(F.col("new_a") != F.col("new_b"))
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
             .distinct()
         )
-        mapping = cut_lineage(
-            mapping.join(jumped.select(F.col("x").alias("component"), "label"), "component", "left").select(
-                "node", F.coalesce("label", "component").alias("component")
-            )
+        names = cut_lineage(
+            names.join(renamed.withColumnRenamed("old", "name"), "name", "left").select("node", F.coalesce("new", "name").alias("name"))
         )
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        turn += 1
+    smallest = names.groupBy("name").agg(F.min("node").alias("component"))
+    return names.join(smallest, "name").select("node", "component")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
