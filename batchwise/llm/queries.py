@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import decontamination, language, line_dedup, near_duplicates, perplexity, pieces, token_store
+from batchwise.llm import decontamination, language, line_dedup, near_duplicates, perplexity, personal_data, pieces, secrets, token_store, web_archive
 from batchwise.session import new_work_dir
 
 
@@ -75,3 +75,35 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item, whole or with a few words changed."""
     return decontamination.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def span_text(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind, a digest of the
+    spans that have a fixed form, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"), new_work_dir(spark, "personal-data"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    fixed = F.filter("spans", lambda s: s["kind"] != "id")
+    return found.select(
+        "doc_id", *[count(k) for k in personal_data.PATTERNS], F.sha2(span_text(fixed), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: counts by kind, a digest of the spans that
+    have a fixed form, and all spans."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    fixed = F.filter("spans", lambda s: s["kind"] != "novel")
+    return found.select("doc_id", *[count(k) for k in secrets.KINDS[:3]], F.sha2(span_text(fixed), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files, repeated payloads as revisits, and read them back."""
+    archive = new_work_dir(spark, "web-archive")
+    web_archive.write_archive(read_table(spark, folder, "pages"), archive)
+    return web_archive.read_archive(spark, archive).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
