@@ -66,48 +66,62 @@ def later_matches(docs: DataFrame, folder: str, threshold: float = 0.8, key: str
     ranks = word_rarity(own)
     needed = lambda n: F.ceil(F.lit(threshold) * n - F.lit(1e-9)).cast("int")
 
-    def with_sets(texts: DataFrame) -> DataFrame:
-        lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        return lines.select("key", "line_no", F.xxhash64("line").alias("line_hash"), word_set(F.col("line"), ranks).alias("words"))
+    def lines_of(texts: DataFrame) -> DataFrame:
+        return texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
     n = F.size("words")
     prefix = F.transform(F.slice("words", F.lit(1), n - needed(n) + 1), lambda w: F.hash(w))
-    lines = with_sets(own).where(n > 0).select(
-        "key", "line_no", "line_hash", F.xxhash64("words").alias("set"), F.xxhash64(F.lit(1), F.col("words")).alias("set2"), n.alias("n"), prefix.alias("prefix")
+    lines = lines_of(own).select("key", "line_no", F.xxhash64("line").alias("line_hash"), word_set(F.col("line"), ranks).alias("words")).where(n > 0)
+    lines = lines.select(
+        "key",
+        "line_no",
+        "line_hash",
+        F.xxhash64("words").alias("set"),
+        F.xxhash64(F.lit(1), F.col("words")).alias("set2"),
+        n.alias("n"),
+        prefix.alias("prefix"),
+        F.element_at("words", n - needed(n) + 1).alias("tail"),
     )
     lines = stored(lines, "lines")
-    first = F.min(F.struct("key", "line_no", "n", "prefix")).alias("first")
+    first = F.min(F.struct("key", "line_no", "n", "tail", "prefix")).alias("first")
     sets = stored(lines.groupBy("set", "set2").agg(first, F.count("*").alias("copies")).select("set", "set2", "copies", "first.*"), "sets")
 
     # sets of up to three words match equal sets only
-    shares = sets.where("n > 3").select(F.struct("key", "line_no").alias("id"), "n", "copies", F.posexplode("prefix").alias("place", "word"))
+    own_line = F.struct(F.struct("key", "line_no").alias("id"), "n", "tail").alias("line")
+    shares = sets.where("n > 3").select(own_line, "copies", F.explode("prefix").alias("word"))
     common = shares.groupBy("word").count().where("count > 1").select("word")
     shares = stored(shares.join(common, "word"), "shares")
-    pair = F.struct("id", "n", "place")
-    pivots = shares.groupBy("word").agg(F.min(pair).alias("early"), F.max(F.struct("copies", pair.alias("line")))["line"].alias("frequent"))
+    pivots = shares.groupBy("word").agg(F.min("line").alias("early"), F.max(F.struct("copies", "line"))["line"].alias("frequent"))
     pivots = stored(pivots.select("word", F.explode(F.array_distinct(F.array("early", "frequent"))).alias("other")), "pivots")
+    n, m = F.col("line.n"), F.col("other.n")
 
     def candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Distinct pairs that share a word and pass the length and positional filters."""
-        m, rest = F.col("other.n"), F.least(F.col("n") - F.col("place"), F.col("other.n") - F.col("other.place"))
-        both = later.join(earlier, "word").where((F.col("other.id") < F.col("id")) & (m >= needed(F.col("n"))) & (F.col("n") >= needed(m)))
-        return both.where(rest >= F.lit(threshold / (1 + threshold)) * (F.col("n") + m) - 1e-9).select("id", F.col("other.id").alias("other")).distinct()
+        """``line, other, shared`` for pairs that share words and pass the length filter."""
+        fits = (F.col("other.id") < F.col("line.id")) & (m >= needed(n)) & (n >= needed(m))
+        return later.select("word", "line").join(earlier, "word").where(fits).groupBy("line", "other").agg(F.count("*").alias("shared"))
 
     def matches(pairs: DataFrame, name: str) -> DataFrame:
         """The later lines of the pairs whose similarity reaches the threshold."""
-        pairs = stored(pairs, f"{name}_pairs")
-        ids = pairs.select("id").union(pairs.select("other")).distinct()
-        texts = own.join(ids.select("id.key").distinct(), "key", "left_semi")
-        words = with_sets(texts).select(F.struct("key", "line_no").alias("id"), "words").join(ids, "id").dropDuplicates(["id"])
-        words = stored(words, f"{name}_words")
+        behind = F.when(F.col("line.tail") <= F.col("other.tail"), needed(n)).otherwise(needed(m)) - 1
+        pairs = pairs.where(F.col("shared") + behind >= F.lit(threshold / (1 + threshold)) * (n + m) - 1e-9)
+        pairs = stored(pairs.select(F.col("line.id").alias("id"), F.col("other.id").alias("other")), f"{name}_pairs")
+        ids = pairs.select("id").union(pairs.select("other")).distinct().select("id.*")
+        # always a shuffle, so that the plan is the same for every size
+        words = lines_of(own).join(ids.hint("merge"), ["key", "line_no"]).select(F.struct("key", "line_no").alias("id"), word_set(F.col("line"), ranks).alias("words"))
+        words = stored(words.dropDuplicates(["id"]), f"{name}_words")
         both = pairs.join(words, "id").join(words.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
         both = both.withColumn("shared", F.size(F.array_intersect("words", "other_words")))
         total = F.size("words") + F.size("other_words") - F.col("shared")
         return stored(both.where(F.col("shared") >= F.lit(threshold) * total - 1e-9).select("id").distinct(), name)
 
-    matched = matches(candidates(shares, pivots), "matched")
-    open_lines = stored(shares.join(matched, "id", "left_anti"), "open")
-    matched = matched.union(matches(candidates(open_lines, shares.select("word", pair.alias("other"))), "matched_late"))
+    # a pair may share more words than those of which one line is the pivot
+    prefixes = sets.select(F.struct("key", "line_no").alias("id"), "prefix")
+    pairs = stored(candidates(shares, pivots).drop("shared"), "pivot_pairs")
+    pairs = pairs.join(prefixes.withColumnRenamed("id", "a"), F.col("line.id") == F.col("a"))
+    pairs = pairs.join(prefixes.select(F.col("id").alias("b"), F.col("prefix").alias("prefix_b")), F.col("other.id") == F.col("b"))
+    matched = matches(pairs.select("line", "other", F.size(F.array_intersect("prefix", "prefix_b")).alias("shared")), "matched")
+    open_lines = stored(shares.join(matched, F.col("line.id") == F.col("id"), "left_anti"), "open")
+    matched = matched.union(matches(candidates(open_lines, shares.select("word", F.col("line").alias("other"))), "matched_late"))
 
     late = sets.select("set", "set2", F.struct("key", "line_no").alias("id")).join(matched.withColumn("late", F.lit(True)), "id", "left")
     late = stored(late.select("set", "set2", "id", "late"), "late")
