@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of a valid trip start time: yyyy-MM-dd'T'HH:mm:ss, nothing more.
-LOCAL_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Shape of a valid trip start time: yyyy-MM-dd'T'HH:mm:ss, nothing more,
+# not even a line break, which ``$`` would allow.
+LOCAL_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 

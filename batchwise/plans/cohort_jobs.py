@@ -38,7 +38,7 @@ from batchwise.sources.files import (
 )
 from batchwise.sources.schemas import DAILY_SUMMARY, REGISTRY, TRIPS
 from batchwise.sources.storage import path_exists, write_marker
-from batchwise.sources.trips import read_trip_day
+from batchwise.sources.trips import read_trip_day, read_trip_days
 
 RETENTION_DAY = StructType([*DAILY_SUMMARY.fields, StructField("horizon", IntegerType()), StructField("retention", IntegerType())])
 
@@ -50,11 +50,7 @@ def _day(d) -> dt.date:
 def _trips_of_days(
     spark: SparkSession, trips_path: str, days: Sequence[dt.date], with_trip_id: bool = False
 ) -> DataFrame:
-    frames = [read_trip_day(spark, trips_path, d, with_trip_id=with_trip_id) for d in days]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return read_trip_days(spark, trips_path, days, with_trip_id=with_trip_id)
 
 
 def merge_registry(registry: DataFrame, trips: DataFrame) -> DataFrame:
@@ -268,9 +264,11 @@ def backfill_cohort_state(
 
     end = _day(until)
     root = state_root.rstrip("/")
-    days = [d for d in trip_days(spark, trips_path) if d < end]
-    if not days:
+    delivered = [d for d in trip_days(spark, trips_path) if d < end]
+    if not delivered:
         return
+    # days without deliveries are finished too, or the schedule would restart at them
+    days = [delivered[0] + dt.timedelta(days=i) for i in range((end - delivered[0]).days)]
     all_trips = spark.read.schema(TRIPS).parquet(trips_path).where(F.col("start_date") < F.lit(end))
     write_snapshot(merge_registry(read_snapshot(spark, f"{root}/registry", REGISTRY), all_trips), f"{root}/registry")
     upto = distinct_trips(all_trips)

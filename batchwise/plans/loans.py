@@ -18,15 +18,15 @@ BAD_VALUES_SCHEMA = "source_table string, column_name string, bad_value string,
 
 
 def _inputs(spark: SparkSession, root: str):
-    return read_table(spark, root, "loans"), read_table(spark, root, "loan_rejects")
+    return read_table(spark, root, "loans", complete=True), read_table(spark, root, "loan_rejects", complete=True)
 
 
 def standardize_loans(spark: SparkSession, root: str) -> DataFrame:
-    return loan_ops.standardize_loans(read_table(spark, root, "loans"))
+    return loan_ops.standardize_loans(read_table(spark, root, "loans", complete=True))
 
 
 def standardize_rejections(spark: SparkSession, root: str) -> DataFrame:
-    return loan_ops.standardize_rejections(read_table(spark, root, "loan_rejects"))
+    return loan_ops.standardize_rejections(read_table(spark, root, "loan_rejects", complete=True))
 
 
 def all_loan_applications(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def approx_loan_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return loan_ops.approx_loan_amount_quantiles(*_inputs(spark, root))
 
 
-def loan_analysis(spark: SparkSession, root: str, out: str | None = None, files: int = 1) -> DataFrame:
+def loan_analysis(spark: SparkSession, root: str, out: str | None = None, files: int | None = None) -> DataFrame:
     """Profile accepted and rejected loans and write the profile as JSON to a
     new location (the write fails if it exists); return what was written."""
     out = out or new_work_dir(spark, "loan-profile")
@@ -54,6 +54,6 @@ def loan_bad_values(spark: SparkSession, root: str, profile_out: str | None = No
     profile output (``<profile_out>_bad_values``); return the stored report."""
     base = profile_out or new_work_dir(spark, "loan-profile")
     out = f"{base.rstrip('/')}_bad_values"
-    write_json_new(loan_ops.loan_bad_values(*_inputs(spark, root)), out, files=1)
+    write_json_new(loan_ops.loan_bad_values(*_inputs(spark, root)), out, files=None)
     return spark.read.schema(BAD_VALUES_SCHEMA).json(out)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from batchwise.operators.ratings import clean_ratings as _clean
 from batchwise.operators.ratings import item_titles_clean as _titles
 from batchwise.operators.sketches import count_min_prefilter
 from batchwise.session import new_work_dir
-from batchwise.sources.files import read_snapshot, write_json_new, write_snapshot
+from batchwise.sources.files import committed_versions, write_json_new, write_snapshot
+from batchwise.sources.storage import path_exists, read_marker, write_marker
 from batchwise.sources.tables import read_table
 
 SIMILARITY_SCHEMA = "item1 bigint, item2 bigint, score double, strength bigint"
+SIMILARITY_STATE = "item1 bigint, item2 bigint, sum_xx double, sum_yy double, sum_xy double, n bigint, score double, strength bigint"
 PER_ITEM_SCHEMA = "item_id bigint, rank int, similar_item_id bigint, title string, score double, strength bigint"
 
 
@@ -123,45 +127,48 @@ def approx_item_similarity(
 def rating_matrix_factorization(spark: SparkSession, root: str, n: int = 10, rank: int = 10) -> DataFrame:
     """Learn ALS factors from the clean ratings and predict each user's best
     unrated items: ``user_id, rank, item_id, predicted_rating``."""
-    from batchwise.operators.factorization import fit_factors, recommend_unrated
+    from batchwise.operators.factorization import recommend_unrated
 
-    r = ratings(spark, root)
-    return recommend_unrated(fit_factors(r, rank=rank), r, n)
+    return recommend_unrated(ratings(spark, root), n, rank=rank)
 
 
 def build_similarity_state(spark: SparkSession, raw_ratings: DataFrame, state: str, cutoff) -> str:
     """Store the similarity table (with pair moments) of the ratings rated
-    before ``cutoff`` as the base version; returns its path."""
-    from batchwise.operators.ratings import clean_ratings as clean
-
-    before = clean(raw_ratings.where(F.col("rated_at") < F.lit(cutoff)))
-    table = sim.with_scores(sim.pair_moments(sim.co_rated_pairs(before)))
-    return write_snapshot(table, f"{state.rstrip('/')}/table")
+    before ``cutoff``, and that time; returns the table's path."""
+    before = _clean(raw_ratings.where(F.col("rated_at") < F.lit(cutoff)))
+    path = write_snapshot(sim.with_scores(sim.pair_moments(sim.co_rated_pairs(before))), f"{state.rstrip('/')}/table")
+    write_marker(spark, f"{state.rstrip('/')}/covered/{path.rpartition('=')[2]}", cutoff.isoformat())
+    return path
 
 
-def refresh_similarity_state(spark: SparkSession, raw_ratings: DataFrame, state: str, cutoff) -> DataFrame:
-    """Merge the ratings rated at or after ``cutoff`` into the stored table.
+def refresh_similarity_state(spark: SparkSession, raw_ratings: DataFrame, state: str, until=None) -> DataFrame:
+    """Merge the ratings that the stored table does not cover yet and that were
+    rated before ``until`` (default: all) into it.
 
     Only pairs rated by users with new ratings change: their moments before
-    and after the new ratings are compared, and the differences are added to
-    the base version built for ``cutoff``. The merged table is stored as a new
-    version, so running the refresh again from the same base changes nothing.
+    and after the new ratings are compared, and the differences are added to the
+    latest version. Each version has a record of the time up to which it covers
+    the ratings, so running a refresh again changes nothing, and a version
+    without a record, left by a run that stopped, is not built upon.
     """
-    from batchwise.operators.ratings import clean_ratings as clean
-    from batchwise.sources.files import committed_versions
-
-    root = f"{state.rstrip('/')}/table"
-    first = committed_versions(spark, root)[0]
-    schema = "item1 bigint, item2 bigint, sum_xx double, sum_yy double, sum_xy double, n bigint, score double, strength bigint"
-    base = spark.read.schema(schema).parquet(f"{root}/v={first:010d}")
-    old = raw_ratings.where(F.col("rated_at") < F.lit(cutoff))
-    new = raw_ratings.where(F.col("rated_at") >= F.lit(cutoff))
+    root, covered = f"{state.rstrip('/')}/table", f"{state.rstrip('/')}/covered"
+    version = max(v for v in committed_versions(spark, root) if path_exists(spark, f"{covered}/{v:010d}"))
+    since = dt.datetime.fromisoformat(read_marker(spark, f"{covered}/{version:010d}"))
+    base = spark.read.schema(SIMILARITY_STATE).parquet(f"{root}/v={version:010d}")
+    new = raw_ratings.where(F.col("rated_at") >= F.lit(since))
+    if until is None:
+        last = new.agg(F.max("rated_at")).first()[0]
+        until = last + dt.timedelta(microseconds=1) if last else since
+    if until <= since:
+        return base
+    new = new.where(F.col("rated_at") < F.lit(until))
+    old = raw_ratings.where(F.col("rated_at") < F.lit(since))
     users = new.where(F.col("rating").isNotNull()).select("user_id").distinct()
-    before = clean(old.join(users, "user_id", "left_semi"))
-    after = clean(old.unionByName(new).join(users, "user_id", "left_semi"))
-    merged = sim.merge_moment_changes(base, sim.moment_changes(before, after))
-    write_snapshot(merged, root)
-    return read_snapshot(spark, root, merged.schema)
+    before = _clean(old.join(users, "user_id", "left_semi"))
+    after = _clean(old.unionByName(new).join(users, "user_id", "left_semi"))
+    path = write_snapshot(sim.merge_moment_changes(base, sim.moment_changes(before, after)), root)
+    write_marker(spark, f"{covered}/{path.rpartition('=')[2]}", until.isoformat())
+    return spark.read.schema(SIMILARITY_STATE).parquet(path)
 
 
 def similarity_refresh_merge(spark: SparkSession, root: str, cutoff=None, state: str | None = None) -> DataFrame:
@@ -174,6 +181,5 @@ def similarity_refresh_merge(spark: SparkSession, root: str, cutoff=None, state:
         cutoff = lo + (hi - lo) * 0.8
     state = state or new_work_dir(spark, "similarity-refresh")
     build_similarity_state(spark, raw, state, cutoff)
-    refresh_similarity_state(spark, raw, state, cutoff)
-    stored = refresh_similarity_state(spark, raw, state, cutoff)
+    stored = refresh_similarity_state(spark, raw, state)
     return stored.select("item1", "item2", "score", "strength")

@@ -2,11 +2,13 @@
 
 Lineage is cut, and scratch output written, only under the shared folder the
 cluster names in ``spark.checkpoint.dir``, never on a machine-local disk. A
-folder is set here only when the session has none (as in local tests).
+folder is set here only for a session in one process, as in local tests; on a cluster a
+missing setting is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -19,6 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local(\[|$)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         root = tempfile.mkdtemp(prefix="batchwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

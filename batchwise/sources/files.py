@@ -50,7 +50,7 @@ def overwrite_days(df: DataFrame, table_root: str, days, column: str = "start_da
     """Replace the partitions of ``days`` in one write; days without rows in
     ``df`` are replaced by an empty partition."""
     (
-        df.repartition(column)
+        df.hint("rebalance", column)  # large days are split over several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

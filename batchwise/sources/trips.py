@@ -23,8 +23,11 @@ def read_trip_day(
     gives an empty result; a stored column of the wrong type fails the job.
     ``with_trip_id`` also keeps ``trip_id``, which jobs need to drop repeats.
     """
-    d = dt.date.fromisoformat(str(day))
+    return read_trip_days(spark, trips_path, [day], fmt, with_trip_id)
+
+
+def read_trip_days(spark: SparkSession, trips_path: str, days, fmt: str = "parquet", with_trip_id: bool = False) -> DataFrame:
+    """:func:`read_trip_day` for several days, in one scan."""
+    ds = [dt.date.fromisoformat(str(d)) for d in days]
     trips = read_or_empty(spark, trips_path, TRIPS, fmt)
-    return trips.where(F.col("start_date") == F.lit(d)).select(
-        *(["trip_id"] if with_trip_id else []), *TRIP_DAY_COLUMNS
-    )
+    return trips.where(F.col("start_date").isin(ds)).select(*(["trip_id"] if with_trip_id else []), *TRIP_DAY_COLUMNS)

@@ -214,6 +214,6 @@ def test_cf_product_paths_agree(spark, data_dir):
     r = sim_plans.ratings(spark, os.path.join(data_dir, "sf0.001"))
     w = item_cf.cooccurrence_weights(r)
     small = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r).collect()}
-    large = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r, broadcast_max_rows=0).collect()}
+    large = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r, block_rows=2).collect()}
     assert small.keys() == large.keys() and len(small) > 0
     assert all(abs(small[k] - large[k]) <= 1e-9 * max(1.0, abs(large[k])) for k in small)

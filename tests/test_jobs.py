@@ -103,8 +103,8 @@ def test_similarity_refresh_keeps_untouched_pairs(spark, data_dir, scratch):
     state = os.path.join(scratch, "sim")
     base_path = sim_plans.build_similarity_state(spark, raw, state, cutoff)
     base = {(r.item1, r.item2): (r.score, r.strength) for r in spark.read.parquet(base_path).collect()}
-    once = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.refresh_similarity_state(spark, raw, state, cutoff).collect()}
-    twice = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.refresh_similarity_state(spark, raw, state, cutoff).collect()}
+    once = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.refresh_similarity_state(spark, raw, state).collect()}
+    twice = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.refresh_similarity_state(spark, raw, state).collect()}
     assert once == twice
     full = {(r.item1, r.item2): (r.score, r.strength) for r in sim_plans.similarities(spark, os.path.join(data_dir, "sf0.001")).collect()}
     assert once.keys() == full.keys()
