@@ -75,7 +75,9 @@ class ItemIndex:
             flat, begins = np.concatenate([items[i] for i in own]), np.cumsum([0] + [len(items[i]) for i in own[:-1]])
             starts = np.repeat(begins, counts) + offset
             for _ in range(repetitions):
-                places = np.sort(rng.choice(2 * size, min(PLACES, 2 * size), replace=False))
+                # one place in the first half of each part of the walk: closer ones would often see the same word
+                part = max(1, 2 * int(size) // PLACES)
+                places = part * np.arange(min(PLACES, 2 * size)) + rng.integers(0, (part + 1) // 2, min(PLACES, 2 * size))
                 salt, known = rng.integers(0, 2**63, dtype=np.uint64), []
                 keys, _ = self.walk(flat, starts, int(size), salt, places, known, learn=True)
                 order = np.argsort(keys, kind="stable")
