@@ -2,7 +2,7 @@
 
 E-mail and IP addresses, card numbers and telephone numbers are found by their
 form. They are the seeds of a search for identifiers of unknown form. Every word
-with several digits is an instance; the one or two words before it are patterns.
+with a digit or an @ is an instance; the one or two words before it are patterns.
 Patterns and instances rate each other in turns:
 
 * a pattern's confidence is the mean score of its distinct instances;
@@ -28,8 +28,8 @@ PATTERNS = {
 }
 #: What a text must contain for a pattern to be tried.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-#: Words with digits that may be identifiers.
-INSTANCE = r"(?<![^ \t-\r])[A-Za-z]*[#(]?[0-9][A-Za-z0-9()@._/-]*"
+#: Words with a digit or an @. Those with five digits or more may be identifiers.
+INSTANCE = r"(?<![^ \t-\r])[A-Za-z#(_.-]*+[0-9@][A-Za-z0-9()@._/-]*+"
 DIGITS = "[^0-9]"
 CONTEXT = 80
 
@@ -51,7 +51,6 @@ def valid(kind: Column, found: Column) -> Column:
         F.when(kind == "ip", found.rlike(rf"^{part}(?:\.{part}){{3}}$"))
         .when(kind == "card", count.between(13, 19) & F.call_function("luhn_check", digits))
         .when(kind == "phone", count.between(9, 15))
-        .when(kind == "instance", count.between(5, 40) & (F.length(found) <= 60))
         .otherwise(True)
     )
 
@@ -111,7 +110,8 @@ def find_personal_data(
     instances = stored(instances, "instances")
     edges = instances.groupBy("pattern", F.col("found").alias("instance")).agg(F.max("seed").alias("seed"))
     patterns = trusted_patterns(stored(edges, "edges"), rounds, confidence, support, stored)
-    more = instances.where("not seed").join(patterns, "pattern", "left_semi").select("row", "order", "start", "end", F.lit("id").alias("kind")).distinct()
+    several = F.length(F.regexp_replace("found", DIGITS, "")) >= 5
+    more = instances.where(~F.col("seed") & several).join(patterns, "pattern", "left_semi").select("row", "order", "start", "end", F.lit("id").alias("kind")).distinct()
 
     every = base.select("row", "order", "start", "end", "kind").unionByName(more)
     every = every.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("order", "start", "end", "kind"))).alias("spans"))

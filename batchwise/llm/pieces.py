@@ -76,7 +76,8 @@ class PieceEncoder:
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         own = [self.encode_word(w) for w in words]
-        if own != self.library.encode([w[1:] for w in words], num_threads=1):
+        theirs = self.library.encode([w[1:] for w in words], num_threads=1)  # it adds the first mark, but not to an empty text
+        if any(a != b for a, b, w in zip(own, theirs, words, strict=True) if w != SPACE):
             raise ValueError("pieces differ from those of the sentencepiece library")
         return [np.array(ids, "<i4").tobytes() for ids in own]
 
