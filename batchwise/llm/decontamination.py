@@ -67,6 +67,8 @@ class ItemIndex:
     def __init__(self, items: list[np.ndarray], repetitions: int, similarity: float, seed: int = 11):
         self.items, self.similarity, rng = items, similarity, np.random.default_rng(seed)
         sizes = np.array([window_size(len(x)) for x in items])
+        self.longest = int(sizes.max())
+        salts = rng.integers(0, 2**63, repetitions, dtype=np.uint64)
         self.tables = []  # window size, seed, places, what is known after each place, keys, item and offset of each key
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
@@ -74,21 +76,23 @@ class ItemIndex:
             item, offset = np.repeat(own, counts), gather_runs(np.zeros(len(own), np.int64), counts)
             flat, begins = np.concatenate([items[i] for i in own]), np.cumsum([0] + [len(items[i]) for i in own[:-1]])
             starts = np.repeat(begins, counts) + offset
-            for _ in range(repetitions):
+            for salt in salts:
                 # one place in the first half of each part of the walk: closer ones would often see the same word
                 part = max(1, 2 * int(size) // PLACES)
                 places = part * np.arange(min(PLACES, 2 * size)) + rng.integers(0, (part + 1) // 2, min(PLACES, 2 * size))
-                salt, known = rng.integers(0, 2**63, dtype=np.uint64), []
-                keys, _ = self.walk(flat, starts, int(size), salt, places, known, learn=True)
+                known: list[np.ndarray] = []
+                padded = self.padded(flat)
+                keys, _ = self.walk(padded, mix64(padded ^ salt), starts, int(size), places, known, learn=True)
                 order = np.argsort(keys, kind="stable")
                 self.tables.append((int(size), salt, places, known, keys[order], item[order], offset[order]))
 
+    def padded(self, text: np.ndarray) -> np.ndarray:
+        return np.append(text, np.zeros(self.longest, np.uint64))
+
     @staticmethod
-    def walk(text: np.ndarray, starts: np.ndarray, size: int, salt: np.uint64, places: np.ndarray, known: list, learn: bool = False):
+    def walk(text: np.ndarray, moves: np.ndarray, starts: np.ndarray, size: int, places: np.ndarray, known: list, learn: bool = False):
         """Hash of the words that the windows' embeddings have in ``places``, for
         windows that still agree with some item, and which windows these are."""
-        text = np.append(text, np.zeros(size, np.uint64))
-        moves = mix64(text ^ salt)
         left, at, keys = np.arange(len(starts)), starts.astype(np.int64), np.zeros(len(starts), np.uint64)
         for step in range(int(places[-1]) + 1):
             if step and step % 64 == 0:
@@ -107,10 +111,12 @@ class ItemIndex:
 
     def candidates(self, text: np.ndarray) -> np.ndarray:
         """Distinct ``item, begin``: where items may begin, to within half a window."""
-        out = []
-        for size, salt, places, known, keys, item, offset in self.tables:
+        out, padded, salted = [], self.padded(text), None
+        for size, salt, places, known, keys, item, offset in sorted(self.tables, key=lambda t: t[1]):
+            if salt != salted:  # all window sizes of a repetition share its random bits
+                salted, moves = salt, mix64(padded ^ salt)
             starts = np.arange(0, len(text), max(1, size // 2))
-            found, window = self.walk(text, starts, size, salt, places, known)
+            found, window = self.walk(padded, moves, starts, size, places, known)
             low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
             hit = gather_runs(low, high - low)
             begin = np.repeat(starts[window], high - low) - offset[hit]

@@ -63,9 +63,9 @@ def mix64(values: np.ndarray) -> np.ndarray:
 
 def hash_strings(values: pa.Array) -> np.ndarray:
     """64-bit hashes of strings, the same in every process and for every block."""
-    import xxhash
+    from pandas.util import hash_array
 
-    return np.fromiter((xxhash.xxh3_64_intdigest(v) for v in values.to_pylist()), np.uint64, len(values))
+    return hash_array(np.array(values.to_pylist(), object), categorize=False) if len(values) else np.zeros(0, np.uint64)
 
 
 class RunCache:
