@@ -112,6 +112,14 @@ RETENTION_FLAGS = _schema(
     ("retention_7", IntegerType()),
 )
 
+# Text files, one row per line.
+SOURCE_LINES = _schema(
+    ("feed", StringType()),
+    ("file_id", LongType()),
+    ("line_no", LongType()),
+    ("line", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "trips": TRIPS,
     "stations": STATIONS,
@@ -120,4 +128,5 @@ SCHEMAS: dict[str, StructType] = {
     "ratings": RATINGS,
     "titles": TITLES,
     "corpus": CORPUS,
+    "source_lines": SOURCE_LINES,
 }
