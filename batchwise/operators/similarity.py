@@ -206,6 +206,28 @@ def similar_items_per_item(
     )
 
 
+def similar_items_by_title(
+    similarities: DataFrame, titles: DataFrame, typed: str = "the", min_score: float = 0.97, min_strength: int = 50, n: int = 10
+) -> DataFrame:
+    """For every item whose title begins with ``typed`` in any case, its ``n`` most
+    similar items with ``score > min_score`` and ``strength > min_strength``.
+
+    Only pairs of matching items reach the ranking.
+    """
+    from pyspark.sql import Window
+
+    names = item_titles_clean(titles)
+    matching = names.where(F.startswith(F.lower("title"), F.lower(F.lit(typed))))
+    strong = (F.col("score") > F.lit(min_score)) & (F.col("strength") > F.lit(min_strength))
+    cand = both_directions(similarities.where(strong)).join(matching, "item_id")
+    w = Window.partitionBy("item_id").orderBy(score_order(), F.desc("strength"), F.asc("similar_item_id"))
+    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    similar_names = names.select(F.col("item_id").alias("similar_item_id"), F.col("title").alias("similar_title"))
+    return ranked.join(similar_names, "similar_item_id", "left").select(
+        "item_id", "title", F.col("rank").cast("int"), "similar_item_id", "similar_title", "score", "strength"
+    )
+
+
 def strong_links(similarities: DataFrame, min_score: float = 0.97, min_strength: int = 50) -> DataFrame:
     """Pairs with ``score > min_score`` and ``strength > min_strength``."""
     return similarities.where(

@@ -13,7 +13,7 @@ from batchwise.operators.ratings import clean_ratings as _clean
 from batchwise.operators.ratings import item_titles_clean as _titles
 from batchwise.operators.sketches import count_min_prefilter
 from batchwise.session import new_work_dir
-from batchwise.sources.files import committed_versions, write_json_new, write_snapshot
+from batchwise.sources.files import committed_versions, read_snapshot, write_json_new, write_snapshot
 from batchwise.sources.storage import path_exists, read_marker, write_marker
 from batchwise.sources.tables import read_table
 
@@ -66,6 +66,13 @@ def similar_items(spark: SparkSession, root: str, target=None, min_score: float
     )
 
 
+def similar_items_by_title(
+    spark: SparkSession, root: str, typed: str = "the", min_score: float = 0.97, min_strength: int = 50, n: int = 10
+) -> DataFrame:
+    """The items most similar to those whose title begins with a typed text."""
+    return sim.similar_items_by_title(similarities(spark, root), read_table(spark, root, "titles"), typed, min_score, min_strength, n)
+
+
 def top_similar_pairs(spark: SparkSession, root: str, n: int = 100, min_strength: int = 0) -> DataFrame:
     return sim.top_similar_pairs(similarities(spark, root), n, min_strength)
 
