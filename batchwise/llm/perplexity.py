@@ -1,20 +1,27 @@
 """Quality rules: simple text statistics and n-gram perplexity.
 
-A character n-gram model for each language is learned from all documents. Spark
-counts the n-grams and estimates interpolated modified Kneser-Ney
-probabilities, order by order. Words are spelled between a start and an end
-mark, so a word's probability does not depend on its neighbours and each
-distinct word of a block is scored once.
-
-The model is stored as sorted hash arrays: for each n-gram, in order of its
-64-bit hash, the logarithm of its probability and of the weight that it gives
-to shorter histories. The arrays are cut into shards by hash range. A task holds
+Two models for each language are learned from all documents. The first spells
+words: Spark counts character n-grams and estimates interpolated modified
+Kneser-Ney probabilities, order by order. Words are spelled between a start and an
+end mark, so each distinct word of a block is spelled once.
+
+The second predicts each word from the word before it. Its counts of word pairs
+are smoothed with those of single words, and these with the spelling, which also
+gives words that occur nowhere else their probability. A text is left out of the
+counts that it is scored with; else its own pairs would vouch for it. The
+perplexity is that of this model.
+
+The models are stored as sorted hash arrays: for each n-gram, in order of its
+hash, the logarithm of its probability and of the weight that it gives
+to shorter histories; for each word and pair, its count. The arrays are cut into shards by hash range. A task holds
 a few shards at a time, so its memory does not grow with the model.
 
-A document is rejected when its perplexity lies outside the band of its
-language. The band's limits are the quartiles of the language's log-perplexities,
-moved outwards by a multiple of their distance; for texts shorter than usual,
-whose means vary more, the band is wider.
+A document is rejected when its spelling lies outside the band of its language, or
+its perplexity above it; a low perplexity only shows that a text has copies. The
+band's limits are the quartiles of the language's values, moved outwards by a
+multiple of their distance; for texts shorter than usual, whose means vary more,
+the band is wider. A document is also rejected when its words follow each other no
+better than in random order, while the order of other texts in its language shows.
 """
 
 from __future__ import annotations
@@ -30,11 +37,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwise.llm.shared_files import open_folder
-from batchwise.llm.texts import Words, gather_runs, mix64, split_words, text_blocks
+from batchwise.llm.texts import Words, gather_runs, hash_strings, mix64, split_words, text_blocks
 from batchwise.session import cut_lineage
 
 START, END = 2, 3
 SHARD_ROWS = 1 << 20
+#: Occurrences that the smoothing of a word's count with its spelling, and of a pair's with its word, is worth.
+PRIOR = 30.0
 WORD, LINE_WORDS = r"[^ \t-\r]", 8
 
 
@@ -172,8 +181,14 @@ def store_model(model: DataFrame, folder: str) -> int:
             back = np.nan_to_num(log("back"), nan=0.0)  # nothing followed: all weight stays with shorter histories
             yield pa.RecordBatch.from_arrays([pa.array(out.view(np.int64)), pa.array(log("chance")), pa.array(back)], ["hash", "chance", "back"])
 
-    rows = cut_lineage(model.mapInArrow(hashed, "hash long, chance float, back float"))
-    shards = rows.count() // SHARD_ROWS + 1
+    return store_arrays(model.mapInArrow(hashed, "hash long, chance float, back float"), folder)
+
+
+def store_arrays(rows: DataFrame, folder: str) -> int:
+    """Write rows with a ``hash`` in shards, sorted by it; returns the number of shards, 0 without rows."""
+    rows = cut_lineage(rows)
+    count = rows.count()
+    shards = count // SHARD_ROWS + 1
     (
         rows.withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
         .repartition(shards, "shard")
@@ -181,14 +196,14 @@ def store_model(model: DataFrame, folder: str) -> int:
         .write.partitionBy("shard")
         .parquet(folder)
     )
-    return shards
+    return shards if count else 0
 
 
 class StoredModel:
     """Reads a stored model shard by shard; the last few shards stay in memory."""
 
-    def __init__(self, folder: str, shards: int, keep: int = 4):
-        self.folder, self.shards, self.keep = folder, shards, keep
+    def __init__(self, folder: str, shards: int, columns: tuple[str, ...] = ("hash", "chance", "back"), keep: int = 4):
+        self.folder, self.shards, self.columns, self.keep = folder, shards, columns, keep
         self.held: OrderedDict[int, list[np.ndarray]] = OrderedDict()
 
     def shard(self, number: int) -> list[np.ndarray]:
@@ -197,25 +212,27 @@ class StoredModel:
                 self.held.popitem(last=False)
             files, path = open_folder(self.folder)
             table = pq.read_table(f"{path}/shard={number}", filesystem=files, partitioning=None)
-            arrays = [table[c].to_numpy() for c in ("hash", "chance", "back")]
+            arrays = [table[c].to_numpy() for c in self.columns]
             order = np.argsort(arrays[0], kind="stable")
             self.held[number] = [a[order] for a in arrays]
         self.held.move_to_end(number)
         return self.held[number]
 
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logarithms of chance (NaN if unknown) and of the weight of shorter histories."""
+    def find(self, grams: np.ndarray) -> list[np.ndarray]:
+        """The stored columns besides the hash: logarithms of chance (NaN if unknown) and
+        of the weight of shorter histories, or counts."""
         keys = grams.view(np.int64)
-        chance, back = np.full(len(keys), np.nan, np.float32), np.zeros(len(keys), np.float32)
+        out = [np.full(len(keys), np.nan, np.float32) if c == "chance" else np.zeros(len(keys), np.float32 if c == "back" else np.int64) for c in self.columns[1:]]
         for number in range(self.shards):
             own = np.flatnonzero(keys % self.shards == number) if self.shards > 1 else np.arange(len(keys))
             if not len(own):
                 continue
-            stored, chances, backs = self.shard(number)
+            stored, *values = self.shard(number)
             at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
             hit = stored[at] == keys[own]
-            chance[own[hit]], back[own[hit]] = chances[at[hit]], backs[at[hit]]
-        return chance, back
+            for column, value in zip(out, values, strict=True):
+                column[own[hit]] = value[at[hit]]
+        return out
 
     def score(self, spelled: Spelling, order: int) -> np.ndarray:
         """Log-probability of each word: the longest known gram, times the weights
@@ -237,6 +254,87 @@ class StoredModel:
         return np.add.reduceat(sure, np.cumsum(every.sizes) - every.sizes) if len(every.sizes) else np.zeros(0)
 
 
+# ---------------------------------------------------------------- words in context
+
+
+class Contexts:
+    """Hashes of each word of a block, of the pair that it forms with the word before
+    it, and of its language's texts and words. A text's first word follows its start."""
+
+    def __init__(self, words: Words, language: pa.Array):
+        spoken = pc.fill_null(language, "").dictionary_encode()
+        seed = language_seed(spoken.dictionary)[spoken.indices.to_numpy(zero_copy_only=False)][words.rows]
+        self.rows, self.first = words.rows, np.append(True, words.rows[1:] != words.rows[:-1])[: len(words.rows)]
+        self.word = mix64(hash_strings(words.types)[words.codes] ^ seed)
+        self.texts, self.words = mix64(seed + np.uint64(1)), mix64(seed + np.uint64(2))
+        self.before = np.where(self.first, self.texts, np.roll(self.word, 1))
+        self.pair = self.after(self.before)
+
+    def after(self, before: np.ndarray) -> np.ndarray:
+        return mix64(mix64(before) ^ self.word)
+
+
+def count_contexts(docs: DataFrame) -> DataFrame:
+    """``hash, n``: how often each word, pair and start occurs in all texts, if more than
+    once. Of a hash, 44 bits are kept; the upper 12 are the group in which it is counted."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            at = Contexts(split_words(block.column("text")), block.column("language"))
+            found, n = np.unique(np.concatenate([at.word, at.pair, at.texts[at.first], at.words]) >> np.uint64(20), return_counts=True)
+            group, start = np.unique(found >> np.uint64(32), return_index=True)
+            ends = pa.array(np.append(start, len(found)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (found.astype(np.uint32).view(np.int32), n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(group.astype(np.int32)), *lists], ["part", "low", "n"])
+
+    def merge(group: pa.Table) -> pa.Table:
+        low, same = np.unique(pc.list_flatten(group["low"]).to_numpy().view(np.uint32), return_inverse=True)
+        n = np.bincount(same, pc.list_flatten(group["n"]).to_numpy()).astype(np.int64)
+        whole = (np.int64(group["part"][0].as_py()) << 32) + low.astype(np.int64)
+        return pa.table({"hash": whole[n > 1], "n": n[n > 1]})
+
+    parts = docs.mapInArrow(count, "part int, low array<int>, n array<int>")
+    return parts.groupBy("part").applyInArrow(merge, "hash long, n long")
+
+
+def score_contexts(at: Contexts, spelling: np.ndarray, counts: StoredModel, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: the log-probability of its words; the mean by which a word's is
+    higher than after a random other word of the text; and that mean's standard error.
+
+    ``spelling`` is the log-probability of each word's spelling.
+    """
+    own_row = mix64(at.rows.astype(np.uint64))
+
+    def elsewhere(asked: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """How often each of ``asked`` occurs in other texts; ``own`` are all in these texts."""
+        kinds, each = np.unique(asked >> np.uint64(20), return_inverse=True)
+        inside, n = np.unique(own ^ own_row, return_counts=True)
+        place = np.minimum(np.searchsorted(inside, asked ^ own_row), max(len(inside) - 1, 0))
+        return np.maximum(counts.find(kinds)[0][each] - np.where(inside[place] == asked ^ own_row, n[place], 0), 0)
+
+    def often(pair: np.ndarray) -> np.ndarray:
+        """Counts of pairs in other texts, from two on: of a pair that is not in the text
+        itself, a single occurrence is not stored, so none may count for those that are."""
+        found = elsewhere(pair, at.pair)
+        return np.where(found > 1, found, 0)
+
+    size = np.bincount(at.rows, minlength=rows)
+    if not len(at.rows):
+        return np.zeros(rows), np.zeros(rows), np.zeros(rows)
+    word = elsewhere(at.word, at.word)
+    before = np.where(at.first, elsewhere(at.texts, np.where(at.first, at.texts, 0)), np.roll(word, 1))
+    place = np.arange(len(at.rows)) - np.searchsorted(at.rows, at.rows)
+    mixed = np.lexsort([mix64(place.astype(np.uint64)), at.rows])
+    with np.errstate(divide="ignore"):
+        alone = np.logaddexp(np.log(word), np.log(PRIOR) + spelling) - np.log(elsewhere(at.words, at.words) + PRIOR)
+        chance = lambda pair, before: np.logaddexp(np.log(often(pair)), np.log(PRIOR) + alone) - np.log(before + PRIOR)
+        real = chance(at.pair, before)
+        gain = real - chance(at.after(at.before[mixed]), before[mixed])
+    total, mean = np.bincount(at.rows, real, rows), np.bincount(at.rows, gain, rows) / np.maximum(size, 1)
+    spread = np.bincount(at.rows, (gain - mean[at.rows]) ** 2, rows)
+    return total, mean, np.sqrt(spread) / np.maximum(size, 1)
+
+
 # ---------------------------------------------------------------- rules
 
 
@@ -281,8 +379,10 @@ def text_statistics(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
 
 def score_documents(docs: DataFrame, folder: str, order: int = 4, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """Learn a model from all texts, store it under ``folder``, and return for every
-    row ``key, language``, the statistics below, ``log_perplexity`` (per character;
-    null without words) and ``spelled``, the number of characters it is a mean of.
+    row ``key, language``, the statistics below, ``log_perplexity`` and ``log_spelling``
+    (the same without context; both per character and null without words),
+    ``spelled``, the number of characters they are means of, and ``order_gain`` and
+    ``order_error``: see :func:`score_contexts`.
 
     ``n_words`` words; ``word_chars`` characters in them; ``n_symbols`` characters
     of ``#*$%&|<>``; ``n_dup_lines`` lines with a word that equal an earlier line;
@@ -291,24 +391,28 @@ def score_documents(docs: DataFrame, folder: str, order: int = 4, key: str = "do
     """
     own = docs.select(docs[key].alias("key"), docs[text].alias("text"), docs[language].alias("language"))
     shards = store_model(estimate(count_ngrams(own.select("language", "text"), order), order), f"{folder}/model")
+    context_shards = store_arrays(count_contexts(own.select("language", "text")), f"{folder}/contexts")
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = StoredModel(f"{folder}/model", shards)
+        model, contexts = StoredModel(f"{folder}/model", shards), StoredModel(f"{folder}/contexts", context_shards, ("hash", "n"), keep=16)
         for block in text_blocks(batches):
             texts = pc.fill_null(block.column("text"), "")
             words = split_words(texts)
             found = text_statistics(texts, words)
             spoken, word, names, each = _language_words(block, words)
             spelled = Spelling(words.types.take(pa.array(word, pa.int64())).to_pylist(), order, language_seed(names)[spoken])
-            total = np.bincount(words.rows, model.score(spelled, order)[each], len(block))
+            spelling = model.score(spelled, order)[each]
+            total, gain, error = score_contexts(Contexts(words, block.column("language")), spelling, contexts, len(block))
             size = found["word_chars"] + found["n_words"]
-            mean = pa.array(-total / np.maximum(size, 1), mask=size == 0)
-            columns = {"key": block.column("key"), "language": block.column("language"), **found, "spelled": size, "log_perplexity": mean}
+            mean = lambda sums, size=size: pa.array(-sums / np.maximum(size, 1), mask=size == 0)
+            columns = {"key": block.column("key"), "language": block.column("language"), **found, "spelled": size, "log_perplexity": mean(total)}
+            columns |= {"log_spelling": mean(np.bincount(words.rows, spelling, len(block))), "order_gain": gain, "order_error": error}
             yield pa.RecordBatch.from_pydict(columns)
 
     counts = ", ".join(f"{c} long" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "spelled"))
+    means = ", ".join(f"{c} double" for c in ("log_perplexity", "log_spelling", "order_gain", "order_error"))
     kinds = {f.name: f.dataType.simpleString() for f in own.schema}
-    own.mapInArrow(score, f"key {kinds['key']}, language {kinds['language']}, {counts}, log_perplexity double").write.parquet(f"{folder}/scores")
+    own.mapInArrow(score, f"key {kinds['key']}, language {kinds['language']}, {counts}, {means}").write.parquet(f"{folder}/scores")
     return docs.sparkSession.read.parquet(f"{folder}/scores")
 
 
@@ -316,18 +420,26 @@ def judge_documents(scores: DataFrame, fence: float = 3.0, min_words: int = 20,
     """``scores`` with ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeated`` percent
-    of them in repeated windows. ``kept``: not that, and a log-perplexity between
-    the language's quartiles or at most ``fence`` times their distance outside.
-    For a text of fewer characters than the median, that room grows with the
-    square root of the ratio. The quartiles are those of texts that pass the base rules.
+    of them in repeated windows. ``kept``: not that, and a spelling between the
+    language's quartiles or at most ``fence`` times their distance outside, a
+    perplexity at most so far above them, and words in order. For a text of fewer
+    characters than the median, that room grows with the square root of the ratio.
+    Words are out of order if their gain is less than half the language's lower
+    quartile, and that quartile over three times the gain's standard error. The
+    quartiles are those of texts that pass the base rules.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     scores = scores.withColumn("base_failed", failed)
+    quartiles = lambda c: F.percentile_approx(c, [0.25, 0.75]).alias(f"of_{c}")
     bands = scores.where(~F.col("base_failed")).groupBy("language").agg(
-        F.percentile_approx("log_perplexity", [0.25, 0.75]).alias("quartiles"), F.percentile_approx("spelled", 0.5).alias("usual")
+        quartiles("log_spelling"), quartiles("log_perplexity"), quartiles("order_gain"), F.percentile_approx("spelled", 0.5).alias("usual")
     )
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
-    room = fence * F.greatest(high - low, F.lit(0.01)) * F.sqrt(F.greatest(F.col("usual") / F.col("spelled"), F.lit(1)))
-    inside = F.col("log_perplexity").between(low - room, high + room)
+    low, high = (lambda c: F.col(f"of_{c}")[0]), (lambda c: F.col(f"of_{c}")[1])
+    wider = F.sqrt(F.greatest(F.col("usual") / F.col("spelled"), F.lit(1)))
+    room = lambda c: fence * F.greatest(high(c) - low(c), F.lit(0.01)) * wider
+    inside = F.col("log_spelling").between(low("log_spelling") - room("log_spelling"), high("log_spelling") + room("log_spelling"))
+    inside &= F.col("log_perplexity") <= high("log_perplexity") + room("log_perplexity")
+    inside &= ~((F.col("order_gain") < low("order_gain") / 2) & (low("order_gain") > 3 * F.col("order_error")))
     joined = scores.join(bands.withColumnRenamed("language", "band"), F.col("language").eqNullSafe(F.col("band")), "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("band", "quartiles", "usual")
+    kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(False))
+    return joined.withColumn("kept", kept).select(*scores.columns, "kept")
