@@ -11,7 +11,6 @@ Version names, paths and example values compress away; random strings do not.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -32,26 +31,31 @@ SENSITIVE = "pass|pwd|secret|token|key|auth|cred|bearer|private|signature"
 CANDIDATE = re.compile(rf"(?i:{SENSITIVE})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_.=$!@-])([A-Za-z0-9+/_.=$!@-]*[0-9][A-Za-z0-9+/_.=$!@-]*)", re.ASCII)
 IDENTIFIER = re.compile("[A-Za-z_][A-Za-z0-9_.-]{3,}", re.ASCII)
 AROUND = 200
+#: Characters on each side that tell an identifier's contexts apart, and how many contexts make it usual.
+BESIDE, CONTEXTS = 20, 3
 #: Size limit of the identifier dictionary.
 DICTIONARY_BYTES = 64 << 10
 
 
 def usual_identifiers(docs: DataFrame) -> bytes:
-    """The most frequent identifiers near sensitive words in all texts, up to the
-    dictionary's size, the most frequent last, where they are cheapest to refer to."""
+    """The identifiers with the most different contexts near sensitive words in all
+    texts, up to the dictionary's size, the most usual last, where they are cheapest to
+    refer to. Copies of a text share their contexts, so they don't make a secret usual."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             near = pc.match_substring_regex(block.column("text"), f"(?i)(?:{SENSITIVE})")
-            found: Counter[str] = Counter()
+            found: set[tuple[str, str]] = set()
             for text in block.column("text").filter(near).to_pylist():
                 end = 0
                 for m in re.finditer(f"(?i:{SENSITIVE})", text, re.ASCII):
-                    found.update(IDENTIFIER.findall(text, max(end, m.start() - AROUND), m.end() + AROUND))
+                    for i in IDENTIFIER.finditer(text, max(end, m.start() - AROUND), m.end() + AROUND):
+                        found.add((i[0], f"{text[max(0, i.start() - BESIDE) : i.start()]}\n{text[i.end() : i.end() + BESIDE]}"))
                     end = m.end() + AROUND
-            yield pa.RecordBatch.from_pydict({"word": pa.array(found.keys(), pa.string()), "n": pa.array(found.values(), pa.int64())})
+            yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in found], pa.string()), "beside": pa.array([b for _, b in found], pa.string())})
 
-    counts = docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    contexts = docs.mapInArrow(count, "word string, beside string").select("word", F.xxhash64("beside").alias("beside")).distinct()
+    counts = contexts.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= CONTEXTS)
     out, size = [], 0
     for (word,) in counts.orderBy(F.desc("n"), "word").limit(DICTIONARY_BYTES // 5).select("word").collect():
         if size + len(word) + 1 <= DICTIONARY_BYTES:
