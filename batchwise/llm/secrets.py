@@ -1,8 +1,8 @@
 """Secrets in texts: fixed patterns, and strings that nothing around them explains.
 
 Besides assignments to names such as ``password``, access keys and long hexadecimal
-numbers, a text may hold secrets of any form. A candidate is a string with digits
-shortly after a sensitive word. Its novelty is the number of bytes by which it
+numbers, a text may hold secrets of any form. Every long string shortly after a
+sensitive word is a candidate. Its novelty is the number of bytes by which it
 lengthens the zstandard compression of the text around it, primed with a
 dictionary of identifiers that are usual near such words in the whole corpus.
 Version names, paths and example values compress away; random strings do not.
@@ -28,11 +28,20 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{16,}")
 #: Words near which strings are looked at, and those strings.
 SENSITIVE = "pass|pwd|secret|token|key|auth|cred|bearer|private|signature"
-CANDIDATE = re.compile(rf"(?i:{SENSITIVE})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_.=$!@-])([A-Za-z0-9+/_.=$!@-]*[0-9][A-Za-z0-9+/_.=$!@-]*)", re.ASCII)
+STRING = re.compile(r"(?<![A-Za-z0-9+/_.$!@-])[A-Za-z0-9+/_.$!@-][A-Za-z0-9+/_.=$!@-]*", re.ASCII)
+#: Characters of the same line after a sensitive word in which a string may begin.
+REACH = 40
 IDENTIFIER = re.compile("[A-Za-z_][A-Za-z0-9_.-]{3,}", re.ASCII)
 AROUND = 200
-#: Characters on each side that tell an identifier's contexts apart, and how many contexts make it usual.
-BESIDE, CONTEXTS = 20, 3
+#: Characters on each side that tell an identifier's contexts apart, and how many contexts make it usual:
+#: more than a secret has that was pasted into a few texts.
+BESIDE, CONTEXTS = 20, 10
+#: Precedes short texts, which don't show by themselves how usual each letter is.
+PLAIN = (
+    "When a text is only a few words long, nothing in it shows which letters people write often and which they hardly ever use, "
+    "so any long word would seem as strange as a random string. Some lines of simple prose, like these, make up for what is missing: "
+    "they give common letters short codes, just as a full page of the same kind could have done by now, and leave the rare ones expensive."
+)
 #: Size limit of the identifier dictionary.
 DICTIONARY_BYTES = 64 << 10
 
@@ -74,18 +83,31 @@ class Novelty:
         self.compress = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False).compress
 
     def bytes(self, text: str, start: int, end: int) -> int:
-        around = f"{text[max(0, start - AROUND) : start]} {text[end : end + AROUND]}".encode()
+        around = f"{text[max(0, start - AROUND) : start]} {text[end : end + AROUND]}"
+        around = (PLAIN[: max(0, 2 * AROUND - len(around))] + around).encode()
         return len(self.compress(around + text[start:end].encode())) - len(self.compress(around))
 
 
+def strings_near(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each string within reach of a sensitive word, once and in order."""
+    done = 0
+    for word in re.finditer(f"(?i:{SENSITIVE})", text, re.ASCII):
+        line_end = text.find("\n", word.end(), word.end() + REACH)
+        last = line_end if line_end >= 0 else word.end() + REACH
+        for m in STRING.finditer(text, max(done, word.end())):
+            if m.start() > last:
+                break
+            done = m.end()
+            yield m.span()
+
+
 def secrets_of(text: str, novelty: Novelty, least: int, share: float) -> list[tuple[int, int, str]]:
     """``start, kind's place in KINDS, end`` of the secrets of a text."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted((s, e) for s, _, e in found)
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span(1)
+    for start, end in strings_near(text):
         while known and known[0][1] <= start:
             known.pop(0)
         if end - start >= least and not (known and known[0][0] < end) and novelty.bytes(text, start, end) >= share * (end - start):
