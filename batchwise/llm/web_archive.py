@@ -24,7 +24,7 @@ from batchwise.session import cut_lineage
 VERSION, BREAK, END = "WARC/1.1", "\r\n", "\r\n\r\n"
 HTTP = f"HTTP/1.1 200 OK{BREAK}Content-Type: text/html; charset=utf-8{END}"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-#: Bytes of a file that a task searches at once, and the longest header.
+#: Bytes of a file that a task searches for headers, and those that it reads on at first for the end of the last one.
 PART, HEADER = 16 << 20, 64 << 10
 
 
@@ -73,11 +73,8 @@ def write_archive(pages: DataFrame, folder: str, least: int = 0, key: str = "pag
     pages.join(revisits, "key", "left").select(record.alias("value")).write.option("lineSep", END).text(folder)
 
 
-def _headers(data: bytes, start: int) -> tuple[dict[str, str], int] | None:
-    """Named fields of the record header at ``start``, and where its block begins."""
-    end = data.find(END.encode(), start, start + HEADER)
-    if end < 0:
-        return None
+def _headers(data: bytes, start: int, end: int) -> tuple[dict[str, str], int] | None:
+    """Named fields of the record header from ``start`` to ``end``, and where its block begins."""
     fields = dict(line.split(": ", 1) for line in data[start:end].decode("utf-8", "replace").split(BREAK)[1:] if ": " in line)
     return (fields, end + len(END)) if fields.get("Content-Length", "").isdigit() else None
 
@@ -89,9 +86,15 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with files.open_input_file(path) as f:
             f.seek(part["start"])
             data = f.read(PART + HEADER)
-        rows, at = [], data.find(magic)
+            last = data.rfind(magic, 0, PART + len(magic) - 1)
+            while last >= 0 and data.find(END.encode(), last) < 0 and (more := f.read(len(data))):  # a header may be of any length
+                data += more
+        rows, at, end = [], data.find(magic), -1
         while 0 <= at < PART:
-            if found := _headers(data, at):
+            end = data.find(END.encode(), at) if end < at else end
+            if end < 0:
+                break
+            if found := _headers(data, at, end):
                 fields, block = found
                 rows.append((part["path"], part["start"] + at, part["start"] + block + int(fields["Content-Length"]) + len(END), part["start"] + block))
             at = data.find(magic, at + 1)
@@ -120,7 +123,7 @@ def _read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         with files.open_input_file(path) as f:
             f.seek(r["offset"])
             data = f.read(r["next"] - r["offset"] - len(END))
-        fields, block = _headers(data, 0)
+        fields, block = _headers(data, 0, data.index(END.encode()))
         kind, digest, payload = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:"), None
         if kind == "response":
             payload = data[data.index(END.encode(), block) + len(END) :]
@@ -141,12 +144,19 @@ def _read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """``key, record_type, refers_to, payload_digest, payload_bytes, payload`` of
-    every record of the WARC files in ``folder``; a revisit's payload is null."""
+    every record of the WARC files in ``folder``; a revisit's payload is null.
+
+    A file whose records don't end where it ends is an error.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "length")
     parts = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length"), F.lit(PART).cast("long"))).alias("start"))
     tasks = max(1, parts.count())
     candidates = cut_lineage(parts.repartition(tasks).mapInArrow(_candidates, "path string, offset long, next long, block long"))
-    records = chained(candidates).repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    records = chained(candidates)
+    ends = files.where("length > 0").join(records.groupBy("path").agg(F.max("next").alias("end")), "path", "left")
+    if broken := ends.where("end is null or end != length").first():
+        raise ValueError(f"the records of {broken.path} end at {broken.end or 0}, but the file at {broken.length}")
+    records = records.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
     return records.select("path", "offset", "next").mapInArrow(
         _read_records, "key long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
     )
