@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import decontamination, language, line_dedup, near_duplicates, perplexity, personal_data, pieces, secrets, token_store, web_archive
+from batchwise.llm import decontamination, fingerprints, language, line_dedup, near_duplicates, perplexity, personal_data, pieces, secrets, token_store, web_archive
 from batchwise.session import new_work_dir
 
 
@@ -107,3 +107,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_work_dir(spark, "web-archive")
     web_archive.write_archive(read_table(spark, folder, "pages"), archive)
     return web_archive.read_archive(spark, archive).select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and how near it is to that of the half-edited text and
+    to that of the next document."""
+    found = fingerprints.fingerprint_edits(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.fingerprint_text(F.col("print")).alias("fingerprint"),
+        fingerprints.fingerprint_text(F.col("edited_print")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
