@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import decontamination, fingerprints, language, line_dedup, near_duplicates, perplexity, personal_data, pieces, secrets, token_store, web_archive
+from batchwise.llm import decontamination, fingerprints, language, line_dedup, manifest, near_duplicates, perplexity, personal_data, pieces, secrets, token_store, web_archive
 from batchwise.session import new_work_dir
 
 
@@ -122,3 +123,19 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree over all documents by source, and the proof of every document, tried on texts of which
+    a fifth is changed to lower case."""
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.leaf_hash(*fields, lower))
+    leaves = docs.select(F.col("source").alias("group"), F.col("doc_id").alias("key"), manifest.leaf_hash(*fields, F.col("text")).alias("leaf"), tampered.alias("tampered"))
+    proved = manifest.build_manifest(leaves, new_work_dir(spark, "manifest"))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("path"))
+    return proved.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
