@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchwise.llm import decontamination, fingerprints, language, line_dedup, manifest, near_duplicates, perplexity, personal_data, pieces, secrets, token_store, web_archive
+from batchwise.llm import decontamination, fingerprints, language, line_dedup, manifest, near_duplicates, perplexity, personal_data, pieces, ranked_search, secrets, token_store, web_archive
 from batchwise.session import new_work_dir
 
 
@@ -139,3 +139,11 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    work = new_work_dir(spark, "search")
+    index = ranked_search.index_documents(read_table(spark, folder, "documents"), f"{work}/index")
+    found = ranked_search.search(index, read_table(spark, folder, "benchmark"), f"{work}/items")
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("key").alias("doc_id"), "score")
