@@ -435,7 +435,7 @@ def judge_documents(scores: DataFrame, fence: float = 3.0, min_words: int = 20,
         quartiles("log_spelling"), quartiles("log_perplexity"), quartiles("order_gain"), F.percentile_approx("spelled", 0.5).alias("usual")
     )
     low, high = (lambda c: F.col(f"of_{c}")[0]), (lambda c: F.col(f"of_{c}")[1])
-    wider = F.sqrt(F.greatest(F.col("usual") / F.col("spelled"), F.lit(1)))
+    wider = F.sqrt(F.greatest(F.try_divide(F.col("usual"), F.col("spelled")), F.lit(1)))  # a text without words has failed already
     room = lambda c: fence * F.greatest(high(c) - low(c), F.lit(0.01)) * wider
     inside = F.col("log_spelling").between(low("log_spelling") - room("log_spelling"), high("log_spelling") + room("log_spelling"))
     inside &= F.col("log_perplexity") <= high("log_perplexity") + room("log_perplexity")
