@@ -7,7 +7,7 @@ task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchwise.functions.text import strip_whitespace
@@ -149,3 +149,50 @@ def approx_trip_duration_quantiles(trips: DataFrame, accuracy: int = 10000) -> D
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def with_end_times(trips: DataFrame, trip_ends: DataFrame) -> DataFrame:
+    """Each trip once, with its valid start and end time (``start_ts`` and ``end_ts``) or null.
+
+    Ends are delivered apart from trips, some twice. Ends of unknown trips are left out.
+    """
+    ends = trip_ends.select("trip_id", parse_local_timestamp("end_timestamp").alias("end_ts")).groupBy("trip_id").agg(F.max("end_ts").alias("end_ts"))
+    started = distinct_trips(trips).withColumn("start_ts", parse_local_timestamp("start_timestamp"))
+    return started.join(ends, "trip_id", "left")
+
+
+def station_bike_balance(trips: DataFrame, trip_ends: DataFrame) -> DataFrame:
+    """``station_id, hour, departures, arrivals, balance``: bikes that leave and reach each station.
+
+    ``balance`` is the surplus of arrivals since the station's first hour. It is summed in two
+    levels: over the days before, of which a station has few, and over the hours of the day.
+    A trip without a valid time or station at one end counts at the other only.
+    """
+    # not date_trunc, which goes through the session's time zone
+    full_hour = lambda ts: F.timestamp_add("SECOND", -(60 * F.minute(ts) + F.second(ts)), F.col(ts))
+    move = lambda station, ts, out, back: F.struct(F.col(station).alias("station_id"), full_hour(ts).alias("hour"), F.lit(out).alias("out"), F.lit(back).alias("back"))
+    ridden = with_end_times(trips.select("trip_id", "start_station_id", "end_station_id", "start_timestamp"), trip_ends)
+    moves = ridden.select(F.inline(F.array(move("start_station_id", "start_ts", 1, 0), move("end_station_id", "end_ts", 0, 1))))
+    hours = moves.where("station_id is not null and hour is not null").groupBy("station_id", "hour").agg(F.sum("out").alias("departures"), F.sum("back").alias("arrivals"))
+    hours = hours.withColumn("day", F.to_date("hour"))
+    gain = F.sum(F.col("arrivals") - F.col("departures"))
+    earlier = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = hours.groupBy("station_id", "day").agg(gain.alias("gain")).select("station_id", "day", F.coalesce(F.sum("gain").over(earlier), F.lit(0)).alias("before"))
+    today = Window.partitionBy("station_id", "day").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    return hours.join(days, ["station_id", "day"]).select("station_id", "hour", "departures", "arrivals", (F.col("before") + gain.over(today)).alias("balance"))
+
+
+def trip_duration_quality(trips: DataFrame, trip_ends: DataFrame, tolerance: float = 60.0) -> DataFrame:
+    """Per delivery day: trips, those that can't be checked, those that end before they start, those
+    whose recorded duration differs from their own times by over ``tolerance`` seconds, and the largest difference."""
+    ridden = with_end_times(trips.select("trip_id", "start_date", "duration_sec", "start_timestamp"), trip_ends)
+    finite = F.abs("duration_sec") < float("inf")  # NaN is above all numbers
+    took = F.timestamp_diff("SECOND", "start_ts", "end_ts")
+    checked = ridden.select("start_date", took.alias("took"), F.abs(F.when(finite, F.col("duration_sec") - took)).alias("error"))
+    return checked.groupBy("start_date").agg(
+        F.count("*").alias("trips"),
+        F.count_if(F.col("error").isNull()).alias("unchecked"),
+        F.count_if(F.col("error").isNotNull() & (F.col("took") < 0)).alias("backwards"),
+        F.count_if(F.col("error") > tolerance).alias("mismatched"),
+        F.max("error").alias("max_error_sec"),
+    )

@@ -65,6 +65,14 @@ def station_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return trip_ops.station_daily_activity(_trips(spark, root), read_table(spark, root, "stations"))
 
 
+def station_bike_balance(spark: SparkSession, root: str) -> DataFrame:
+    return trip_ops.station_bike_balance(_trips(spark, root), read_table(spark, root, "trip_ends"))
+
+
+def trip_duration_quality(spark: SparkSession, root: str, tolerance: float = 60.0) -> DataFrame:
+    return trip_ops.trip_duration_quality(_trips(spark, root), read_table(spark, root, "trip_ends"), tolerance)
+
+
 def approx_daily_distinct_riders(spark: SparkSession, root: str) -> DataFrame:
     return trip_ops.approx_daily_distinct_riders(_trips(spark, root))
 

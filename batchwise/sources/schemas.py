@@ -33,6 +33,11 @@ TRIPS = _schema(
     ("start_date", DateType()),
 )
 
+TRIP_ENDS = _schema(
+    ("trip_id", LongType()),
+    ("end_timestamp", StringType()),
+)
+
 STATIONS = _schema(
     ("station_id", LongType()),
     ("name", StringType()),
@@ -112,6 +117,15 @@ RETENTION_FLAGS = _schema(
     ("retention_7", IntegerType()),
 )
 
+# Continuations of typed texts.
+PREFIX_TABLE = _schema(
+    ("typed", StringType()),
+    ("rank", IntegerType()),
+    ("starting_phrase", StringType()),
+    ("following_word", StringType()),
+    ("count", LongType()),
+)
+
 # Text files, one row per line.
 SOURCE_LINES = _schema(
     ("feed", StringType()),
@@ -122,6 +136,7 @@ SOURCE_LINES = _schema(
 
 SCHEMAS: dict[str, StructType] = {
     "trips": TRIPS,
+    "trip_ends": TRIP_ENDS,
     "stations": STATIONS,
     "loans": LOANS,
     "loan_rejects": LOAN_REJECTS,

@@ -214,6 +214,19 @@ def test_cf_product_paths_agree(spark, data_dir):
     r = sim_plans.ratings(spark, os.path.join(data_dir, "sf0.001"))
     w = item_cf.cooccurrence_weights(r)
     small = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r).collect()}
-    large = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r, block_rows=2).collect()}
+    large = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r, block=20).collect()}
     assert small.keys() == large.keys() and len(small) > 0
     assert all(abs(small[k] - large[k]) <= 1e-9 * max(1.0, abs(large[k])) for k in small)
+
+
+def test_cf_top_items_are_the_best_of_all_scores(spark):
+    # users with few and many ratings, and scores that are equal at the limit
+    rows = [(u, i, float(1 + (u * i) % 3)) for u in range(1, 40) for i in range(1, 30) if (u * 7 + i * 5) % 9 < 3]
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    titles = spark.createDataFrame([], TITLES)
+    rated, scores = {(u, i) for u, i, _ in rows}, {}
+    for x in item_cf.item_cf_scores(r).collect():
+        if (x.user_id, x.item_id) not in rated:
+            scores.setdefault(x.user_id, []).append((-round(x.score, 10), x.item_id))
+    want = {(u, k, i) for u, found in scores.items() for k, (_, i) in enumerate(sorted(found)[:4], 1)}
+    assert {(x.user_id, x.rank, x.item_id) for x in item_cf.item_cf_top_n(r, titles, 4).collect()} == want
