@@ -131,6 +131,15 @@ def first_seen(trips: DataFrame, keep_users_without_time: bool = False) -> DataF
     return out
 
 
+def first_rides(trips: DataFrame) -> DataFrame:
+    """:func:`first_seen` with ``start_station_id`` of the rider's first trip: the smallest known one
+    if several trips start at that time, else null."""
+    unknown = F.lit((1 << 63) - 1)  # behind all stations
+    rides = with_trip_ts(trips.select("user_id", "start_station_id", "start_timestamp")).where("user_id is not null and trip_ts is not null")
+    first = rides.groupBy("user_id").agg(F.min(F.struct("trip_ts", F.coalesce("start_station_id", unknown).alias("station"))).alias("first"))
+    return first.select("user_id", F.col("first.trip_ts").alias("first_seen"), F.nullif("first.station", unknown).alias("start_station_id"))
+
+
 def returns_by_day(
     trips: DataFrame,
     horizons: Sequence[int] = DEFAULT_HORIZONS,
@@ -259,9 +268,11 @@ def cohort_retention_rates(
     trips: DataFrame,
     as_of: dt.date | str | None = None,
     horizons: Sequence[int] = DEFAULT_HORIZONS,
+    by_station: bool = False,
 ) -> DataFrame:
     """Per cohort of riders first seen on the same date: its size, and how many
-    (and what share) ride again at age 1, 3 and 7.
+    (and what share) ride again at age 1, 3 and 7. With ``by_station``, a cohort also shares
+    the station of the first trip; returns count from any station.
 
     Counts are null while a return could still arrive
     (cohort date + N + 1 after ``as_of``).
@@ -269,7 +280,8 @@ def cohort_retention_rates(
     hs = _check_horizons(horizons)
     cutoff = as_of_column(trips, as_of)
     upto = trips.where(F.col("start_date") <= cutoff)
-    fs = first_seen(upto)
+    fs = first_rides(upto) if by_station else first_seen(upto)
+    station = ["start_station_id"] if by_station else []
     visits = (
         with_trip_ts(upto.select("user_id", "start_timestamp"))
         .where(F.col("user_id").isNotNull() & F.col("trip_ts").isNotNull())
@@ -277,7 +289,7 @@ def cohort_retention_rates(
         .distinct()
     )
     ages = (
-        visits.join(fs, "user_id")
+        visits.join(fs.select("user_id", "first_seen"), "user_id")
         .select("user_id", age_in_days("trip_ts", "first_seen").alias("age"))
         .where(F.col("age").isin(hs))
         .distinct()
@@ -287,7 +299,7 @@ def cohort_retention_rates(
     )
     cohorts = (
         fs.join(hits, "user_id", "left")
-        .groupBy(F.to_date("first_seen").alias("cohort_date"))
+        .groupBy(F.to_date("first_seen").alias("cohort_date"), *station)
         .agg(
             F.count(F.lit(1)).alias("cohort_size"),
             *[F.count(F.col(f"_hit_{h}")).alias(f"_ret_{h}") for h in hs],
@@ -303,4 +315,4 @@ def cohort_retention_rates(
         .alias(f"rate_{h}")
         for h in hs
     ]
-    return cohorts.select("cohort_date", "cohort_size", *retained, *rates)
+    return cohorts.select("cohort_date", *station, "cohort_size", *retained, *rates)

@@ -233,3 +233,32 @@ def approx_loan_amount_quantiles(loans: DataFrame, rejects: DataFrame, accuracy:
             F.col("_q")[2].alias("p75"),
         )
     )
+
+
+def acceptance_rates(loans: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per state and month: accepted and refused applications, the share accepted, and mean amounts.
+
+    The month is null if the text isn't of its source's form (``Sep-2019``, ``2019-09-30``) or names no date.
+    Each source is summed on its own before both meet.
+    """
+    names = "JanFebMarAprMayJunJulAugSepOctNovDec"
+    issued = F.when(
+        F.col("issue_d").rlike(rf"^({'|'.join(names[i : i + 3] for i in range(0, 36, 3))})-[0-9]{{4}}\z"),
+        F.concat(F.right("issue_d", F.lit(4)), F.lit("-"), F.lpad(((F.instr(F.lit(names), F.left("issue_d", F.lit(3))) + 2) / 3).cast("int").cast("string"), 2, "0"), F.lit("-01")),
+    )
+    applied = F.when(F.col("application_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("application_date"))
+
+    def summed(df: DataFrame, state: str, day: Column, amount: str, kind: str) -> DataFrame:
+        value = plain_number(amount)
+        rows = df.select(F.col(state).alias("state"), F.trunc(day.try_cast("date"), "month").alias("month"), value.alias("value"))
+        counts = rows.groupBy("state", "month").agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+        own = F.struct("n", "mean")
+        return counts.select("state", "month", *[(own if k == kind else F.lit(None)).cast("struct<n:bigint,mean:double>").alias(k) for k in ("accepted", "rejected")])
+
+    both = summed(loans, "addr_state", issued, "loan_amnt", "accepted").unionByName(summed(rejects, "state", applied, "amount_requested", "rejected"))
+    met = both.groupBy("state", "month").agg(F.max("accepted").alias("a"), F.max("rejected").alias("r"))
+    accepted, rejected = F.coalesce("a.n", F.lit(0)), F.coalesce("r.n", F.lit(0))
+    return met.select(
+        "state", "month", accepted.alias("accepted"), rejected.alias("rejected"), (accepted / (accepted + rejected)).alias("acceptance_rate"),
+        F.col("a.mean").alias("avg_accepted_amnt"), F.col("r.mean").alias("avg_rejected_amnt"),
+    )

@@ -1,4 +1,8 @@
-"""Count-min prefiltering: find keys that occur at least ``min_count`` times
+"""Summaries of fixed size for keys that occur often.
+
+:func:`frequent_items` estimates the counts of the most frequent values.
+
+Count-min prefiltering: find keys that occur at least ``min_count`` times
 without shuffling every distinct key.
 
 A count-min sketch never under-counts, so dropping the rows whose key's
@@ -70,3 +74,18 @@ def count_min_prefilter(
     est = F.least(*estimates) if depth > 1 else estimates[0]
     kept = out.where(est >= F.lit(min_count))
     return kept.drop(*[f"_b{r}" for r in range(depth)], *[f"_c{r}" for r in range(depth)])
+
+
+def frequent_items(df: DataFrame, column: str, tracked: int = 60_000, merged_together: int = 64) -> DataFrame:
+    """``item, count``: the frequent values of ``column`` with estimated counts.
+
+    Each partition keeps a summary of at most ``tracked`` values: when it is full, all counts are lowered and
+    those that reach 0 make room. Summaries are merged in two steps, so that no task takes those of all
+    partitions. With the default, estimates are off by at most 0.00003 of all rows.
+    """
+    size = F.lit(tracked)
+    merge = lambda summary: F.call_function("approx_top_k_combine", summary, size)
+    parts = df.groupBy(F.spark_partition_id().alias("part")).agg(F.call_function("approx_top_k_accumulate", F.col(column), size).alias("summary"))
+    some = parts.groupBy(F.pmod("part", F.lit(merged_together)).alias("part")).agg(merge(F.col("summary")).alias("summary"))
+    whole = some.agg(merge(F.col("summary")).alias("summary"))
+    return whole.select(F.inline(F.call_function("approx_top_k_estimate", F.col("summary"), size))).toDF("item", "count")

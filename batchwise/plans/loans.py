@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchwise.operators import loans as loan_ops
 from batchwise.session import new_work_dir
@@ -57,3 +58,14 @@ def loan_bad_values(spark: SparkSession, root: str, profile_out: str | None = No
     write_json_new(loan_ops.loan_bad_values(*_inputs(spark, root)), out, files=None)
     return spark.read.schema(BAD_VALUES_SCHEMA).json(out)
 
+
+
+def loan_acceptance_rates(spark: SparkSession, root: str) -> DataFrame:
+    return loan_ops.acceptance_rates(*_inputs(spark, root))
+
+
+def loan_collection_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Score every loan that isn't fully paid; a fifth of them, by id, is never learned from."""
+    from batchwise.operators.loan_risk import collection_risk
+
+    return collection_risk(read_table(spark, root, "loans", complete=True), F.col("id") % 5 == 0)

@@ -37,6 +37,10 @@ def cohort_retention_rates(spark: SparkSession, root: str, as_of=None) -> DataFr
     return cohort.cohort_retention_rates(_trips(spark, root), as_of)
 
 
+def cohort_retention_by_station(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return cohort.cohort_retention_rates(_trips(spark, root), as_of, by_station=True)
+
+
 def returning_users(spark: SparkSession, root: str, horizons=cohort.DEFAULT_HORIZONS) -> DataFrame:
     return cohort.returning_users(_trips(spark, root), horizons)
 

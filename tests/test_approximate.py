@@ -66,7 +66,8 @@ def test_approx_ngram_counts(spark, data_dir):
     exact = {r.ngram: r["count"] for r in ac.ngram_counts(c).collect()}
     m = sum(exact.values())
     e = 0.0001 * m
-    got = {r.ngram: r["count"] for r in ac.approx_ngram_counts(c, width=512, depth=3).collect()}
+    got = {r.ngram: r["count"] for r in ac.approx_ngram_counts(c).collect()}
+    assert len(exact) > 100_000  # more than the summary holds
     for g, cnt in exact.items():
         if cnt >= 20 + e:
             assert g in got
