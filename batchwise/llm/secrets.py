@@ -90,15 +90,18 @@ class Novelty:
 
 def strings_near(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each string within reach of a sensitive word, once and in order."""
-    done = 0
+    done, ahead = 0, STRING.search(text)
     for word in re.finditer(f"(?i:{SENSITIVE})", text, re.ASCII):
         line_end = text.find("\n", word.end(), word.end() + REACH)
         last = line_end if line_end >= 0 else word.end() + REACH
-        for m in STRING.finditer(text, max(done, word.end())):
-            if m.start() > last:
+        while ahead:
+            first = max(done, word.end())
+            if ahead.start() < first:  # else no string begins between the two, and the text there isn't read again
+                ahead = STRING.search(text, first)
+            if not ahead or ahead.start() > last:
                 break
-            done = m.end()
-            yield m.span()
+            done = ahead.end()
+            yield ahead.span()
 
 
 def secrets_of(text: str, novelty: Novelty, least: int, share: float) -> list[tuple[int, int, str]]:
