@@ -59,7 +59,7 @@ def write_archive(pages: DataFrame, folder: str, least: int = 0, key: str = "pag
         head("WARC-Type", F.when(again, "revisit").otherwise("response")),
         F.coalesce(head("WARC-Record-ID", page(F.col("key"))), F.lit("")),
         F.coalesce(head("WARC-Target-URI", uri), F.lit("")),
-        head("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        head("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         head("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("payload")))),
         head("Payload-Length", F.length("payload")),
         F.coalesce(head("WARC-Refers-To", page(F.col("first"))), F.lit("")),
@@ -103,17 +103,17 @@ def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def chained(candidates: DataFrame) -> DataFrame:
-    """Of candidates ``path, offset, next``, those that steps from offset 0 reach."""
-    reached = candidates.where("offset = 0").select("path", "offset")
-    jumps = candidates.select("path", "offset", "next")
+    """Of candidates ``file, offset, next``, those that steps from offset 0 reach."""
+    reached = candidates.where("offset = 0").select("file", "offset")
+    jumps = candidates.select("file", "offset", "next")
     while True:
-        ahead = jumps.select("path", F.col("offset").alias("next"), F.col("next").alias("after"))
-        new = reached.join(jumps, ["path", "offset"]).select("path", F.col("next").alias("offset"))
-        new = cut_lineage(new.join(candidates.select("path", "offset"), ["path", "offset"], "left_semi"))
+        ahead = jumps.select("file", F.col("offset").alias("next"), F.col("next").alias("after"))
+        new = reached.join(jumps, ["file", "offset"]).select("file", F.col("next").alias("offset"))
+        new = cut_lineage(new.join(candidates.select("file", "offset"), ["file", "offset"], "left_semi"))
         if new.isEmpty():
-            return candidates.join(reached, ["path", "offset"], "left_semi")
+            return candidates.join(reached, ["file", "offset"], "left_semi")
         reached = cut_lineage(reached.union(new).distinct())
-        jumps = cut_lineage(jumps.join(ahead, ["path", "next"]).select("path", "offset", F.col("after").alias("next")))
+        jumps = cut_lineage(jumps.join(ahead, ["file", "next"]).select("file", "offset", F.col("after").alias("next")))
 
 
 def _read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,11 +152,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     parts = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length"), F.lit(PART).cast("long"))).alias("start"))
     tasks = max(1, parts.count())
     candidates = cut_lineage(parts.repartition(tasks).mapInArrow(_candidates, "path string, offset long, next long, block long"))
-    records = chained(candidates)
+    named = files.select("path", F.xxhash64("path").alias("file"))  # each step of a chain is stored, so without the path
+    records = chained(candidates.select(F.xxhash64("path").alias("file"), "offset", "next")).join(named, "file")
     ends = files.where("length > 0").join(records.groupBy("path").agg(F.max("next").alias("end")), "path", "left")
     if broken := ends.where("end is null or end != length").first():
         raise ValueError(f"the records of {broken.path} end at {broken.end or 0}, but the file at {broken.length}")
-    records = records.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
+    # as many tasks as there are parts to read: the places alone would fit into one
+    records = records.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset")
     return records.select("path", "offset", "next").mapInArrow(
         _read_records, "key long, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
     )
