@@ -79,9 +79,10 @@ def later_matches(docs: DataFrame, folder: str, threshold: float = 0.8, key: str
     ranks = word_rarity(own)
     needed = lambda n: F.ceil(F.lit(threshold) * n - F.lit(1e-9)).cast("int")
 
-    # taken apart within the explode, so that each set is made once however often it is used below
+    # Taken apart within the explode, so that each set is made once however often it is used below. A text has a
+    # line at least; the outer form only keeps Spark from making the sets twice to look for empty arrays.
     taken = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("line_hash"), word_set(line, ranks).alias("words")))
-    lines = own.select("key", F.posexplode(taken).alias("line_no", "line")).select("key", "line_no", "line.*")
+    lines = own.select("key", F.posexplode_outer(taken).alias("line_no", "line")).select("key", "line_no", "line.*")
     lines = lines.withColumn("n", F.size("words")).where("n > 0").withColumn("first", F.slice("words", F.lit(1), F.col("n") - needed(F.col("n")) + 1))
     lines = lines.withColumn("rare", F.filter("first", lambda w: F.shiftright(w, 48) < FREQUENT))
     n, n_first, n_rare = F.col("n"), F.size("first"), F.size("rare")
