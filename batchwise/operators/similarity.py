@@ -168,13 +168,8 @@ def top_similar_pairs(similarities: DataFrame, n: int = 100, min_strength: int =
 
 def both_directions(similarities: DataFrame) -> DataFrame:
     """Each stored pair as two rows ``item_id, similar_item_id, score, strength``."""
-    fwd = similarities.select(
-        F.col("item1").alias("item_id"), F.col("item2").alias("similar_item_id"), "score", "strength"
-    )
-    back = similarities.select(
-        F.col("item2").alias("item_id"), F.col("item1").alias("similar_item_id"), "score", "strength"
-    )
-    return fwd.unionByName(back)
+    ways = [F.struct(F.col(a).alias("item_id"), F.col(b).alias("similar_item_id"), "score", "strength") for a, b in (("item1", "item2"), ("item2", "item1"))]
+    return similarities.select(F.inline(F.array(*ways)))  # not a union, which would make the similarities twice
 
 
 def similar_items_per_item(
