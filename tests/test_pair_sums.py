@@ -5,6 +5,7 @@ import pyarrow as pa
 
 from batchwise.operators import pair_sums
 from batchwise.operators.similarity import item_similarity
+from batchwise.plans.similarity import approx_item_similarity
 
 RNG = random.Random(5)
 
@@ -56,3 +57,12 @@ def test_pairs_are_not_shuffled(spark, capsys):
     similarities.explain()
     assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "item1" in line]
     assert similarities.count() == 300 * 299 // 2
+
+
+def test_rare_pairs_are_left_out_however_full_the_sketch(spark, scratch):
+    # items 1 to 3 have six common raters; item 4 has as many raters, but shares only two with each of them
+    rows = [(user, item, 4.0) for item in (1, 2, 3) for user in range(6)] + [(user, 4, 4.0) for user in range(4, 10)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    ratings.selectExpr("*", "timestamp_ntz'2020-01-01 00:00:00' rated_at").write.parquet(f"{scratch}/ratings.parquet")
+    found = approx_item_similarity(spark, scratch, width=1, depth=1).collect()
+    assert sorted((r.item1, r.item2) for r in found) == [(1, 2), (1, 3), (2, 3)]
