@@ -230,3 +230,35 @@ def test_cf_top_items_are_the_best_of_all_scores(spark):
             scores.setdefault(x.user_id, []).append((-round(x.score, 10), x.item_id))
     want = {(u, k, i) for u, found in scores.items() for k, (_, i) in enumerate(sorted(found)[:4], 1)}
     assert {(x.user_id, x.rank, x.item_id) for x in item_cf.item_cf_top_n(r, titles, 4).collect()} == want
+
+
+def test_item_weights_are_stored_once_for_all_blocks_of_users(spark):
+    import glob
+
+    from batchwise.session import checkpoint_root
+
+    rows = [(u, i, float((u * i) % 3 - 1)) for u in range(40) for i in range(30) if (u * 7 + i * 5) % 9 < 3]
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    w = item_cf.cooccurrence_weights(r)
+    folders = lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file://')}/batchwise/item-weights-*"))
+    before = folders()
+    found = {(x.user_id, x.item_id): x.score for x in item_cf.cf_scores(w, r, block=5).collect()}
+    (stored,) = folders() - before
+    weights = {(x.row_item, x.col_item): x.weight for x in w.collect()}
+    assert spark.read.parquet(stored).count() == len(weights)
+    want = {}
+    for u, via, rating in rows:
+        for (i, j), weight in weights.items():
+            if j == via:
+                want[u, i] = want.get((u, i), 0) + weight * rating
+    assert found.keys() == want.keys() and all(abs(found[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_rows_of_sorted_files_stay_whole(spark, scratch):
+    from batchwise.sources.files import read_sorted_groups
+
+    rows = spark.range(100).selectExpr("id div 7 as k", "id").repartition(3, "k").sortWithinPartitions("k")
+    rows.write.parquet(f"{scratch}/sorted")
+    tables = [t for share in (0, 1) for t in read_sorted_groups(f"{scratch}/sorted", "k", share, 2, at_once=10)]
+    keys = [k for t in tables for k in set(t["k"].to_pylist())]
+    assert len(keys) == len(set(keys)) == 15 and sum(map(len, tables)) == 100
