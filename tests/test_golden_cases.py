@@ -262,3 +262,9 @@ def test_rows_of_sorted_files_stay_whole(spark, scratch):
     tables = [t for share in (0, 1) for t in read_sorted_groups(f"{scratch}/sorted", "k", share, 2, at_once=10)]
     keys = [k for t in tables for k in set(t["k"].to_pylist())]
     assert len(keys) == len(set(keys)) == 15 and sum(map(len, tables)) == 100
+
+
+def test_cells_are_not_joined_to_their_row_sums(spark):
+    w = item_cf.cooccurrence_weights(clean_ratings(ratings_df(spark)))
+    plan = w._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[: plan.index("MapInArrow")]
